@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -25,7 +26,7 @@ def duck_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
@@ -37,6 +38,10 @@ def _norm(value):
         return float(value)
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None) if value.tzinfo else value
+    if isinstance(value, datetime.datetime):
+        return pd.Timestamp(value).tz_localize(None) if value.tzinfo else pd.Timestamp(value)
+    if isinstance(value, datetime.date):
+        return pd.Timestamp(value)
     return value
 
 
