@@ -82,9 +82,19 @@ def load_training_lines(lines: DataFrame, num_features: int = NUM_FEATURES) -> D
     )
 
 
+def to_vector(arr) -> F.Column:
+    """Dense ML vector of an array of doubles; null stays null.
+
+    The guard matters: the optimizer may evaluate a conversion before a
+    filter that would have removed the null rows.
+    """
+    c = F.col(arr) if isinstance(arr, str) else arr
+    return F.when(c.isNotNull(), array_to_vector(c))
+
+
 def with_vector(df: DataFrame, features: str = "features", out: str = "features") -> DataFrame:
     """Replace an array column of doubles by a dense ML vector."""
-    return df.withColumn(out, array_to_vector(F.col(features)))
+    return df.withColumn(out, to_vector(features))
 
 
 def with_array(df: DataFrame, features: str = "features", out: str = "features") -> DataFrame:
@@ -97,7 +107,7 @@ def assemble(df: DataFrame, feature_cols: list[str], label: str = "label") -> Da
     complete = df.dropna(subset=[label] + list(feature_cols))
     return complete.select(
         F.col(label).cast("double").alias("label"),
-        array_to_vector(F.array(*[F.col(c).cast("double") for c in feature_cols])).alias("features"),
+        to_vector(F.array(*[F.col(c).cast("double") for c in feature_cols])).alias("features"),
     )
 
 
