@@ -15,7 +15,9 @@ Period score (``review_score``)::
 The influence study stores means, buffers and scores as 32-bit floats, and
 the 0.2 edge is decided in that width: 4.2 is within 0.2 of 4 as a float but
 not as a double.  The rules therefore round the means and the buffer to
-float before comparing, and compute the score in float.
+float before comparing, and compute the score in float.  A score is reported
+as the shortest decimal of its float, the value the study's hand-off files
+carry: 0.5 + 0.5 * 0.4 in float is 0.69999999, which reads back as 0.7.
 
 Neighbour hit (``neighbour_hit``), with ``w = 0.1``: 1 when the mean rose
 past the review (``b + w < r`` and ``b + w < a``), fell past it
@@ -39,6 +41,11 @@ def as_float32(c) -> Column:
     return _col(c).cast("float").cast("double")
 
 
+def float_decimal(c) -> Column:
+    """A value rounded to 32-bit float, as the double of its shortest decimal."""
+    return _col(c).cast("float").cast("string").cast("double")
+
+
 def _f32_lit(x: float) -> Column:
     return F.lit(float(x)).cast("float")
 
@@ -69,7 +76,7 @@ def closeness(stars, after, equal: float = 0.2, within: float = 0.5) -> Column:
         F.when(diff.isNull(), F.lit(None).cast("double"))
         .when(diff < eq, F.lit(1.0))
         .when(diff - eq > wi, F.lit(0.0))
-        .otherwise(as_float32((wi - (diff - eq)) / wi))
+        .otherwise(float_decimal((wi - (diff - eq)) / wi))
     )
 
 
@@ -78,7 +85,7 @@ def review_score(trend_col, closeness_col, weight: float = 0.5) -> Column:
     w = _f32_lit(weight)
     t = _col(trend_col).cast("float")
     c = _col(closeness_col).cast("float")
-    return (w * t + (F.lit(1.0).cast("float") - w) * c).cast("double")
+    return float_decimal(w * t + (F.lit(1.0).cast("float") - w) * c)
 
 
 def neighbour_hit(stars, before, after, within: float = 0.1, digits: int = 9) -> Column:

@@ -89,8 +89,12 @@ def training_holdout_split(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def _holdout(spark, base_dir, out_dir, job):
+    """The five-class split, written once so that every optimizer pass reads a table."""
     ws = Workspace(spark, base_dir, job, out_dir)
-    return ws, _split_vectors(class_rows(training_rows(ws), 5))
+    parts = ws.table("split", assign_parts(class_rows(training_rows(ws), 5), key_cols=SPLIT_KEY))
+    train = libsvm.with_vector(parts.where(F.col("part") == "train").drop("part"))
+    test = libsvm.with_vector(parts.where(F.col("part") == "test").drop("part"))
+    return ws, (train.persist(StorageLevel.MEMORY_AND_DISK), test)
 
 
 def mlp_holdout_predictions(spark: SparkSession, base_dir: str, out_dir: str | None = None,

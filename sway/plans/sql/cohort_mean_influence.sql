@@ -42,13 +42,13 @@ e_scores AS (
     SELECT review_id, user_id, stars, b, a, trend,
            CASE WHEN diff < 0.2 THEN 1.0
                 WHEN diff - 0.2 > 0.5 THEN 0.0
-                ELSE CAST(CAST((0.5 - (diff - 0.2)) / 0.5 AS FLOAT) AS DOUBLE) END AS closeness
+                ELSE CAST(CAST(CAST((0.5 - (diff - 0.2)) / 0.5 AS FLOAT) AS VARCHAR) AS DOUBLE) END AS closeness
     FROM e_rules
 ),
 e_scored AS (
     SELECT review_id, user_id, stars, b AS before, a AS after, trend, CAST(closeness AS DOUBLE) AS closeness,
-           CAST(CAST(0.5 AS FLOAT) * CAST(trend AS FLOAT)
-                + CAST(0.5 AS FLOAT) * CAST(closeness AS FLOAT) AS DOUBLE) AS score
+           CAST(CAST(CAST(0.5 AS FLOAT) * CAST(trend AS FLOAT)
+                + CAST(0.5 AS FLOAT) * CAST(closeness AS FLOAT) AS VARCHAR) AS DOUBLE) AS score
     FROM e_scores
 ),
 normal_members AS (
@@ -78,13 +78,13 @@ n_scores AS (
     SELECT review_id, user_id, stars, b, a, trend,
            CASE WHEN diff < 0.2 THEN 1.0
                 WHEN diff - 0.2 > 0.5 THEN 0.0
-                ELSE CAST(CAST((0.5 - (diff - 0.2)) / 0.5 AS FLOAT) AS DOUBLE) END AS closeness
+                ELSE CAST(CAST(CAST((0.5 - (diff - 0.2)) / 0.5 AS FLOAT) AS VARCHAR) AS DOUBLE) END AS closeness
     FROM n_rules
 ),
 n_scored AS (
     SELECT review_id, user_id, stars, b AS before, a AS after, trend, CAST(closeness AS DOUBLE) AS closeness,
-           CAST(CAST(0.5 AS FLOAT) * CAST(trend AS FLOAT)
-                + CAST(0.5 AS FLOAT) * CAST(closeness AS FLOAT) AS DOUBLE) AS score
+           CAST(CAST(CAST(0.5 AS FLOAT) * CAST(trend AS FLOAT)
+                + CAST(0.5 AS FLOAT) * CAST(closeness AS FLOAT) AS VARCHAR) AS DOUBLE) AS score
     FROM n_scores
 ),
 per_user AS (
