@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sway.functions.profile import cohort, elite_years, is_never_elite
 
-# Size of the never-elite comparison group in the original study.
+# Default size of the never-elite comparison group.
 NORMAL_COHORT_CAP = 47343
 
 # Largest capped cohort that is shipped to every task instead of shuffled.

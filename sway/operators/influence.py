@@ -11,10 +11,10 @@ with a partial aggregate, and only then restricted to a cohort.  The cohort
 join is therefore between two tables with one row per reviewer: no review is
 shuffled by author, and a prolific author is one row like any other.
 
-Direction.  The monthly study as originally coded takes "before" from the
-*next* month and "after" from the *previous* one; ``direction='as_coded'``
-reproduces that, ``direction='chronological'`` uses previous then next.  The
-yearly study was always chronological, so both directions agree there.
+Direction.  ``direction='as_coded'`` takes the monthly "before" from the
+*next* month and "after" from the *previous* one, the definition existing
+monthly influence files were computed with; ``direction='chronological'``
+uses previous then next.  Yearly scores are chronological in both.
 """
 
 from __future__ import annotations

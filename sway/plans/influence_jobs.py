@@ -57,11 +57,12 @@ def elite_yearly_influence(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def elite_monthly_influence(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Elite influence against monthly means, "before" and "after" as originally coded.
+    """Elite influence against monthly means in the as-coded direction.
 
-    The original monthly study takes "before" from the next month and
-    "after" from the previous month; this job keeps that reading.  See
-    :func:`elite_monthly_influence_chronological` for the intended one.
+    "Before" is the next month and "after" the previous month: the definition
+    existing monthly influence files were computed with, kept so that new
+    results compare with them.  :func:`elite_monthly_influence_chronological`
+    uses previous then next month.
     """
     return influence_job(spark, base_dir, out_dir, "elite_monthly_influence", "elite", "month",
                          "as_coded")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sway.operators import cohorts, ratings, reviews
+from sway.operators.lines import line_count
 from sway.plans.workspace import Workspace
 
 
@@ -65,7 +66,7 @@ def current_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
     No validation: nulls and malformed dates are kept as delivered.  The
     incremental form that merges arriving batches is
-    :func:`sway.streaming.current.upsert_reviews`.
+    :func:`sway.streaming.current.start_upsert_stream`.
     """
     ws = Workspace(spark, base_dir, "current_reviews", out_dir)
     return ws.table("current_reviews", reviews.latest_versions(ws.inputs.reviews()))
@@ -81,8 +82,3 @@ def checkin_line_count(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Number of lines of the raw check-in file; every line counts, nothing is parsed."""
     ws = Workspace(spark, base_dir, "checkin_line_count", out_dir)
     return line_count(ws.inputs.lines("checkin_lines"))
-
-
-def line_count(lines: DataFrame) -> DataFrame:
-    """One row ``lines``: the number of rows; 0 for empty input."""
-    return lines.agg(F.count(F.lit(1)).alias("lines"))

@@ -2,8 +2,8 @@
 
 A line looks like ``{"eliteID":"…","influence":"0.412"}`` for an elite
 reviewer or ``{"normalId":"…","influence":"0.07"}`` for a never-elite one.
-Files written by the original study end with a non-JSON ``Average = …``
-trailer, and deliveries contain truncated lines, ``"NaN"`` and empty
+Older files end with a non-JSON ``Average = …`` trailer, and deliveries
+contain truncated lines, ``"NaN"`` and empty
 values, bare (unquoted) numbers and repeated lines.
 
 A line is *valid* when it is a complete JSON object with a non-empty
@@ -93,6 +93,11 @@ def to_influence_lines(influence: DataFrame, id_field: str = "eliteID") -> DataF
     )
 
 
+def read_influence_json(spark, path: str) -> DataFrame:
+    """Load a hand-off file written as text lines, skipping trailers and bad lines."""
+    return load_influence(spark.read.text(path))
+
+
 def write_influence_json(influence: DataFrame, path: str, id_field: str = "eliteID") -> None:
     """Write ``user_id, influence`` as JSON lines keyed ``eliteID`` or ``normalId``."""
     to_influence_lines(influence, id_field).write.mode("overwrite").text(path)
