@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sway.functions import scoring
 from sway.functions.dates import period, period_name
+from sway.functions.profile import cohort as cohort_of
 from sway.operators import cohorts as cohort_ops
 from sway.operators.ratings import period_ratings, rating_context
 
@@ -118,3 +119,30 @@ def influential_users(influence: DataFrame, threshold: float = 0.7) -> DataFrame
     return influence.where(F.col("influence") >= F.lit(float(threshold))).select(
         "user_id", "influence"
     )
+
+
+def author_activity(usable: DataFrame, reviewers: DataFrame, active: DataFrame,
+                    yearly_ratings: DataFrame | None = None) -> DataFrame:
+    """Per reviewer: cohort, usable reviews, active elite reviews, scored yearly reviews.
+
+    Every count is a partial aggregate per reviewer; the per-reviewer tables
+    are then joined to the profiles, so a prolific author is one row in every
+    join.  Reviewers without reviews get zeros.
+    """
+    written = usable.groupBy("user_id").agg(F.count(F.lit(1)).alias("usable_reviews"))
+    elite_year = active.groupBy("user_id").agg(F.count(F.lit(1)).alias("active_elite_reviews"))
+    scored = user_influence(score_reviews(usable, "year", ratings=yearly_ratings)).select(
+        "user_id", F.col("scored_reviews").alias("scored_yearly_reviews")
+    )
+    profiles = reviewers.select("user_id", cohort_of("elite").alias("cohort"))
+    joined = (
+        profiles.join(written, "user_id", "left")
+        .join(elite_year, "user_id", "left")
+        .join(scored, "user_id", "left")
+    )
+    return joined.select(
+        "user_id",
+        "cohort",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("usable_reviews", "active_elite_reviews", "scored_yearly_reviews")],
+    )

@@ -112,3 +112,21 @@ def review_rating_context(usable: DataFrame) -> DataFrame:
         "prev_month_rating",
         "next_month_rating",
     )
+
+
+def rating_drift(yearly: DataFrame) -> DataFrame:
+    """Per business and year: the yearly mean, the previous year's and their difference.
+
+    ``drift`` is null when the business has no reviews in the previous
+    calendar year.  This is the movement the influence scores react to.
+    """
+    w = Window.partitionBy(BUSINESS).orderBy(F.col("year"))
+    previous = F.first("rating").over(w.rangeBetween(-1, -1))
+    return yearly.select(
+        BUSINESS,
+        "year",
+        "rating",
+        previous.alias("previous_rating"),
+        (F.col("rating") - previous).alias("drift"),
+        "reviews",
+    )

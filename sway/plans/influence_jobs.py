@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sway.operators import influence as inf
 from sway.operators import ratings, reviews
 from sway.operators.cohorts import NORMAL_COHORT_CAP, cohort_members
+from sway.operators.neighbours import active_elite_reviews
 from sway.plans.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -144,3 +145,16 @@ def influential_elite_users(spark: SparkSession, base_dir: str, out_dir: str | N
     """Elite reviewers whose yearly influence is at least ``threshold`` (0.7)."""
     influence = elite_yearly_influence(spark, base_dir, out_dir)
     return inf.influential_users(influence, threshold)
+
+
+def review_author_activity(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per reviewer: cohort, usable reviews, active elite reviews and scored yearly reviews.
+
+    Explains cohort differences in influence: how much each reviewer writes,
+    how much of it falls in their elite years, and how much of it can be
+    scored against neighbouring years.
+    """
+    ws = Workspace(spark, base_dir, "review_author_activity", out_dir)
+    usable, yearly = _stage_inputs(ws, "year")
+    users = ws.inputs.reviewers()
+    return inf.author_activity(usable, users, active_elite_reviews(usable, users), yearly)

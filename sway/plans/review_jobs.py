@@ -82,3 +82,11 @@ def checkin_line_count(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Number of lines of the raw check-in file; every line counts, nothing is parsed."""
     ws = Workspace(spark, base_dir, "checkin_line_count", out_dir)
     return line_count(ws.inputs.lines("checkin_lines"))
+
+
+def business_rating_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per business and year: yearly mean, previous year's mean and the drift between them."""
+    ws = Workspace(spark, base_dir, "business_rating_drift", out_dir)
+    yearly = ws.table("yearly_ratings",
+                      ratings.yearly_ratings(reviews.usable_reviews(ws.inputs.reviews())))
+    return ratings.rating_drift(yearly)
