@@ -27,6 +27,7 @@ from sway.functions.dates import period, period_name
 from sway.functions.profile import cohort as cohort_of
 from sway.operators import cohorts as cohort_ops
 from sway.operators.ratings import period_ratings, rating_context
+from sway.operators.skew import HOT_KEY_ROWS, salted_join
 
 SCORE_COLUMNS = ["review_id", "user_id", "stars", "before", "after", "trend", "closeness", "score"]
 DIRECTIONS = ("as_coded", "chronological")
@@ -41,12 +42,13 @@ def _before_after(grain: str, direction: str) -> tuple[str, str]:
 
 
 def score_reviews(usable: DataFrame, grain: str = "year", direction: str = "as_coded",
-                  ratings: DataFrame | None = None) -> DataFrame:
+                  ratings: DataFrame | None = None, rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
     """Per-review scores: ``review_id, user_id, stars, before, after, trend, closeness, score``.
 
     ``before`` and ``after`` are the neighbouring means as the rules see them,
     rounded to 32-bit floats.  ``ratings`` defaults to the period ratings of
-    ``usable`` itself.
+    ``usable`` itself; when it carries per-period ``reviews`` counts, periods
+    with more than ``rows_per_task`` reviews are split over several tasks.
     """
     p = period_name(grain)
     if ratings is None:
@@ -56,12 +58,16 @@ def score_reviews(usable: DataFrame, grain: str = "year", direction: str = "as_c
     reviews = usable.select(
         "review_id", "user_id", "business_id", "stars", period("date", grain).alias(p)
     )
-    joined = reviews.join(
-        context.select("business_id", p, F.col(before_col).alias("before"),
-                       F.col(after_col).alias("after")),
-        ["business_id", p],
-        "inner",
-    ).where(F.col("before").isNotNull() & F.col("after").isNotNull())
+    counts = ["reviews"] if "reviews" in context.columns else []
+    neighbours = context.select("business_id", p, *counts, F.col(before_col).alias("before"),
+                                F.col(after_col).alias("after"))
+    if counts:
+        # the ratings know how many reviews each period holds: split the hot ones
+        joined = salted_join(reviews, neighbours, ["business_id", p], "reviews", "review_id",
+                             rows_per_task)
+    else:
+        joined = reviews.join(neighbours, ["business_id", p], "inner")
+    joined = joined.where(F.col("before").isNotNull() & F.col("after").isNotNull())
     trend = scoring.trend("stars", "before", "after")
     closeness = scoring.closeness("stars", "after")
     return joined.select(

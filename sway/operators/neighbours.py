@@ -18,7 +18,8 @@ Plan shape, built to survive a business holding a third of all reviews:
    least k earlier reviews when they exist, so the last k of their
    concatenated tails are exactly the earlier neighbours (and symmetrically
    for the later ones);
-4. join the day means back to the reviews on (business, day).
+4. join the day means back to the reviews on (business, day), splitting
+   crowded days over several tasks (:mod:`sway.operators.skew`).
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sway.functions.scoring import neighbour_hit
+from sway.operators.skew import HOT_KEY_ROWS, salted_join
 
 DAY = ["business_id", "date"]
 
@@ -49,8 +51,10 @@ def _day_edges(usable: DataFrame, k: int) -> DataFrame:
         .groupBy(*DAY)
         .agg(F.sort_array(F.collect_list(pair)).alias("tail"))
     )
-    return head.join(tail, DAY, "inner").select(
+    counts = rows.groupBy(*DAY).agg(F.count(F.lit(1)).alias("reviews"))
+    return head.join(tail, DAY, "inner").join(counts, DAY, "inner").select(
         *DAY,
+        "reviews",
         F.transform("head", lambda s: s["stars"]).alias("head"),
         F.transform("tail", lambda s: s["stars"]).alias("tail"),
     )
@@ -62,16 +66,18 @@ def _mean(arr) -> F.Column:
 
 
 def day_neighbour_means(usable: DataFrame, k: int = 10) -> DataFrame:
-    """Per (business, day): ``earlier_mean, earlier_count, later_mean, later_count``."""
+    """Per (business, day): ``reviews`` that day and ``earlier_mean, earlier_count,
+    later_mean, later_count``."""
     days = _day_edges(usable, k)
     w = Window.partitionBy("business_id").orderBy(F.col("date").asc())
     before_pool = F.flatten(F.collect_list("tail").over(w.rowsBetween(-k, -1)))
     after_pool = F.flatten(F.collect_list("head").over(w.rowsBetween(1, k)))
-    pools = days.select(*DAY, before_pool.alias("_before"), after_pool.alias("_after"))
+    pools = days.select(*DAY, "reviews", before_pool.alias("_before"), after_pool.alias("_after"))
     earlier = F.slice("_before", F.greatest(F.size("_before") - F.lit(k) + 1, F.lit(1)), k)
     later = F.slice("_after", 1, k)
     return pools.select(
         *DAY,
+        "reviews",
         _mean(earlier).alias("earlier_mean"),
         F.size(earlier).cast("int").alias("earlier_count"),
         _mean(later).alias("later_mean"),
@@ -79,10 +85,12 @@ def day_neighbour_means(usable: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def neighbour_review_means(usable: DataFrame, k: int = 10) -> DataFrame:
+def neighbour_review_means(usable: DataFrame, k: int = 10,
+                           rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
     """Per usable review: mean and count of its k earlier and k later neighbours."""
     means = day_neighbour_means(usable, k)
-    return usable.select("review_id", *DAY).join(means, DAY, "inner").select(
+    reviews = usable.select("review_id", *DAY)
+    return salted_join(reviews, means, DAY, "reviews", "review_id", rows_per_task).select(
         "review_id", "business_id", "earlier_mean", "earlier_count", "later_mean", "later_count"
     )
 
@@ -109,11 +117,11 @@ def active_elite_reviews(usable: DataFrame, reviewers: DataFrame) -> DataFrame:
 
 
 def neighbour_review_hits(usable: DataFrame, reviewers: DataFrame, k: int = 10,
-                          within: float = 0.1) -> DataFrame:
+                          within: float = 0.1, rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
     """Per active elite review with both sides: ``before, after`` and ``hit``."""
     means = day_neighbour_means(usable, k)
     active = active_elite_reviews(usable, reviewers)
-    joined = active.join(means, DAY, "inner").where(
+    joined = salted_join(active, means, DAY, "reviews", "review_id", rows_per_task).where(
         (F.col("earlier_count") > 0) & (F.col("later_count") > 0)
     )
     return joined.select(

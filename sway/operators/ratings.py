@@ -46,15 +46,17 @@ def monthly_ratings(usable: DataFrame) -> DataFrame:
 def rating_context(ratings: DataFrame, grain: str) -> DataFrame:
     """Ratings with the business's mean in the exact previous and next period.
 
-    Columns: ``business_id, <period>, rating, prev_rating, next_rating``; a
-    missing neighbour period gives null.
+    Columns: ``business_id, <period>, rating, [reviews,] prev_rating,
+    next_rating``; a missing neighbour period gives null.
     """
     p = period_name(grain)
     w = Window.partitionBy(BUSINESS).orderBy(F.col(p))
+    counts = ["reviews"] if "reviews" in ratings.columns else []
     return ratings.select(
         BUSINESS,
         p,
         "rating",
+        *counts,
         F.first("rating").over(w.rangeBetween(-1, -1)).alias("prev_rating"),
         F.first("rating").over(w.rangeBetween(1, 1)).alias("next_rating"),
     )

@@ -107,3 +107,16 @@ def test_repartitioning_changes_nothing(spark, users):
     b = influence.cohort_influence(reviews.usable_reviews(base.repartition(7, "business_id")), users,
                                    "elite", "year")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_salted_joins_give_the_same_rows(usable, users):
+    # a bound of one review per task makes every period and day hot
+    plain = influence.score_reviews(usable, "year")
+    salted = influence.score_reviews(usable, "year", rows_per_task=1)
+    assert sorted(plain.collect()) == sorted(salted.collect())
+    a = neighbours.neighbour_review_means(usable)
+    b = neighbours.neighbour_review_means(usable, rows_per_task=1)
+    assert sorted(a.collect()) == sorted(b.collect())
+    h1 = neighbours.neighbour_review_hits(usable, users)
+    h2 = neighbours.neighbour_review_hits(usable, users, rows_per_task=1)
+    assert sorted(h1.collect()) == sorted(h2.collect())
