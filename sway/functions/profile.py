@@ -30,7 +30,9 @@ def cohort(elite="elite") -> Column:
 def elite_years(elite="elite") -> Column:
     """Entries of the elite list other than ``"None"``; 0 for a null list."""
     e = _col(elite)
-    return F.coalesce(F.size(F.filter(e, lambda x: x != NEVER_ELITE)), F.lit(0)).cast("int")
+    return F.when(e.isNull(), F.lit(0)).otherwise(
+        F.size(F.filter(e, lambda x: x != NEVER_ELITE))
+    ).cast("int")
 
 
 def list_length(arr) -> Column:

@@ -49,16 +49,24 @@ def review_validation(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Quarantine of unusable review rows with the first reason that applies.
 
     Writes the usable reviews and the quarantine (``review_id, ingested_at,
-    reason``) from one classification pass, so together they hold every
+    reason``) from one classification pass, as the ``status=usable`` and
+    ``status=quarantine`` partitions of one table, so together they hold every
     distinct row exactly once.  Returns the quarantine.
     """
     ws = Workspace(spark, base_dir, "review_validation", out_dir)
-    classified = ws.table("classified_reviews", reviews.classify_versions(ws.inputs.reviews()))
-    ws.table("usable_reviews", classified.where(F.col("reason").isNull()).drop("reason"))
-    return ws.table(
-        "quarantine",
-        classified.where(F.col("reason").isNotNull()).select("review_id", "ingested_at", "reason"),
+    classified = reviews.classify_versions(ws.inputs.reviews()).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantine"))
     )
+    # one pass, one write: the two tables are the two partitions of the checked reviews
+    ws.table("checked_reviews", classified, partition_by=["status"])
+    return spark.read.parquet(ws.path("checked_reviews/status=quarantine")).select(
+        "review_id", "ingested_at", "reason"
+    )
+
+
+def usable_reviews_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The usable rows written by :func:`review_validation` into ``out_dir``."""
+    return spark.read.parquet(f"{out_dir}/checked_reviews/status=usable").drop("reason")
 
 
 def current_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

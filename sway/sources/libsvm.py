@@ -32,7 +32,7 @@ def parse_training_lines(lines: DataFrame, num_features: int = NUM_FEATURES) ->
     """
     text = F.regexp_replace(F.col("value"), r"\s+$", "")
     tokens = F.split(text, " ")
-    label_text = F.element_at(tokens, 1)
+    label_text = F.try_element_at(tokens, F.lit(1))
     pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
     staged = lines.select(
         F.col("value"),
@@ -40,8 +40,8 @@ def parse_training_lines(lines: DataFrame, num_features: int = NUM_FEATURES) ->
         label_text.alias("_label"),
         pairs.alias("_pairs"),
     )
-    indices = F.transform("_pairs", lambda p: F.split(p, ":").getItem(0).try_cast("int"))
-    values = F.transform("_pairs", lambda p: F.split(p, ":").getItem(1).try_cast("double"))
+    indices = F.transform("_pairs", lambda p: F.try_element_at(F.split(p, ":"), F.lit(1)).try_cast("int"))
+    values = F.transform("_pairs", lambda p: F.try_element_at(F.split(p, ":"), F.lit(2)).try_cast("double"))
     staged = staged.select(
         "value", "_text", "_label", "_pairs", indices.alias("_idx"), values.alias("_val")
     )
@@ -49,7 +49,7 @@ def parse_training_lines(lines: DataFrame, num_features: int = NUM_FEATURES) ->
     in_range = F.forall("_idx", lambda i: (i >= 1) & (i <= num_features))
     ascending = F.forall(
         F.sequence(F.lit(1), F.greatest(F.size("_idx") - 1, F.lit(1))),
-        lambda k: (F.size("_idx") < 2) | (F.element_at("_idx", k) < F.element_at("_idx", k + 1)),
+        lambda k: F.coalesce(F.try_element_at("_idx", k) < F.try_element_at("_idx", k + 1), F.lit(True)),
     )
     reason = (
         F.when(F.col("_text") == "", F.lit("blank"))

@@ -46,7 +46,7 @@ def test_training_file_load_keeps_width_and_skips_bad_lines(spark):
     # made-up training lines: sparse, trailing space, blank, nan label, bad index order
     lines = spark.createDataFrame(
         [("0.5 1:2 3:4",), ("0.25 19:1 ",), ("",), ("nan 1:1",), ("0.1 3:1 2:1",), ("0.7",),
-         ("0.3 20:1",), ("0.2 1:1 1:2",)],
+         ("0.3 20:1",), ("0.2 1:1 1:2",), ("0.4  1:1",), ("0.6 1",), ("0.3 1:x",)],
         "value string",
     )
     parsed = {r.value: (r.label, r.features, r.reason)
@@ -59,6 +59,9 @@ def test_training_file_load_keeps_width_and_skips_bad_lines(spark):
     assert parsed["0.1 3:1 2:1"][2] == "bad_index"
     assert parsed["0.3 20:1"][2] == "bad_index"
     assert parsed["0.2 1:1 1:2"][2] == "bad_index"
+    assert parsed["0.4  1:1"][2] == "bad_pair"
+    assert parsed["0.6 1"][2] == "bad_pair"
+    assert parsed["0.3 1:x"][2] == "bad_pair"
 
 
 def test_split_is_repeatable_and_partition_free(spark, valid_lines):

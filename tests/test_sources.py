@@ -104,7 +104,7 @@ def test_checkin_line_count(spark, sf01):
 
 def test_validation_partitions_distinct_rows(spark, odd, scratch):
     quarantine = review_jobs.review_validation(spark, odd, scratch)
-    usable = spark.read.parquet(scratch + "/usable_reviews")
+    usable = review_jobs.usable_reviews_table(spark, scratch)
     distinct = spark.read.parquet(odd + "/reviews.parquet").select("review_id", "ingested_at").distinct()
     both = quarantine.select("review_id", "ingested_at").unionByName(usable.select("review_id", "ingested_at"))
     assert both.count() == distinct.count()
