@@ -101,9 +101,9 @@ def cohort_influence(usable: DataFrame, reviewers: DataFrame, cohort: str = "eli
 
 def cohort_review_scores(usable: DataFrame, reviewers: DataFrame, cohort: str = "elite",
                          grain: str = "year", direction: str = "as_coded",
-                         cap: int | None = None) -> DataFrame:
+                         cap: int | None = None, ratings: DataFrame | None = None) -> DataFrame:
     """The per-review scores behind :func:`cohort_influence`, for audit."""
-    scored = score_reviews(usable, grain, direction)
+    scored = score_reviews(usable, grain, direction, ratings)
     members = cohort_ops.cohort_members(reviewers, cohort, cap)
     return scored.join(members, "user_id", "left_semi").select(*SCORE_COLUMNS)
 

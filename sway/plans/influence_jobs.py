@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sway.operators import influence as inf
 from sway.operators import ratings, reviews
-from sway.operators.cohorts import NORMAL_COHORT_CAP, cohort_members
+from sway.operators.cohorts import NORMAL_COHORT_CAP
 from sway.operators.neighbours import active_elite_reviews
 from sway.plans.workspace import Workspace
 
@@ -105,9 +105,8 @@ def normal_monthly_influence_chronological(spark: SparkSession, base_dir: str,
 def _scores_job(spark, base_dir, out_dir, job, grain, direction) -> DataFrame:
     ws = Workspace(spark, base_dir, job, out_dir)
     usable, period_ratings = _stage_inputs(ws, grain)
-    scored = inf.score_reviews(usable, grain, direction, ratings=period_ratings)
-    members = cohort_members(ws.inputs.reviewers(), "elite")
-    return scored.join(members, "user_id", "left_semi").select(*inf.SCORE_COLUMNS)
+    return inf.cohort_review_scores(usable, ws.inputs.reviewers(), "elite", grain, direction,
+                                    ratings=period_ratings)
 
 
 def elite_review_scores_yearly(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -41,9 +41,3 @@ class Workspace:
         writer.parquet(path)
         log.info("%s: wrote %s", self.job, path)
         return self.spark.read.parquet(path)
-
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Append rows to table ``name`` (an experiment report, say)."""
-        path = self.path(name)
-        df.write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
