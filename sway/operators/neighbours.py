@@ -95,13 +95,17 @@ def neighbour_review_means(usable: DataFrame, k: int = 10,
     )
 
 
-def active_elite_reviews(usable: DataFrame, reviewers: DataFrame) -> DataFrame:
+def active_elite_reviews(usable: DataFrame, reviewers: DataFrame,
+                         rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
     """Usable reviews written in a year listed in their author's elite list.
 
     The elite lists are exploded into (user, year) pairs, so the test is an
     equi-join on author and year: a prolific author's reviews spread over
-    their elite years instead of meeting in one join key.
+    their elite years instead of meeting in one join key.  A partial count
+    of reviews per (user, year) tells the join which pairs are hot, and those
+    are split over salts like the other review-side joins.
     """
+    keys = ["user_id", "elite_year"]
     elite_years = (
         reviewers.select("user_id", F.explode("elite").alias("elite_year"))
         .where(F.col("elite_year").rlike("^[0-9]{4}$"))
@@ -111,7 +115,9 @@ def active_elite_reviews(usable: DataFrame, reviewers: DataFrame) -> DataFrame:
         "review_id", "user_id", "business_id", "stars", "date",
         F.year("date").cast("int").alias("year"),
     ).withColumn("elite_year", F.date_format("date", "yyyy"))
-    return reviews.join(elite_years, ["user_id", "elite_year"], "inner").select(
+    counts = reviews.groupBy(*keys).agg(F.count(F.lit(1)).alias("reviews"))
+    pairs = elite_years.join(counts, keys, "inner")
+    return salted_join(reviews, pairs, keys, "reviews", "review_id", rows_per_task).select(
         "review_id", "user_id", "business_id", "stars", "date", "year"
     )
 
@@ -120,7 +126,7 @@ def neighbour_review_hits(usable: DataFrame, reviewers: DataFrame, k: int = 10,
                           within: float = 0.1, rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
     """Per active elite review with both sides: ``before, after`` and ``hit``."""
     means = day_neighbour_means(usable, k)
-    active = active_elite_reviews(usable, reviewers)
+    active = active_elite_reviews(usable, reviewers, rows_per_task)
     joined = salted_join(active, means, DAY, "reviews", "review_id", rows_per_task).where(
         (F.col("earlier_count") > 0) & (F.col("later_count") > 0)
     )

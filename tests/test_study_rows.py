@@ -117,6 +117,9 @@ def test_salted_joins_give_the_same_rows(usable, users):
     a = neighbours.neighbour_review_means(usable)
     b = neighbours.neighbour_review_means(usable, rows_per_task=1)
     assert sorted(a.collect()) == sorted(b.collect())
+    e1 = neighbours.active_elite_reviews(usable, users)
+    e2 = neighbours.active_elite_reviews(usable, users, rows_per_task=1)
+    assert sorted(e1.collect()) == sorted(e2.collect())
     h1 = neighbours.neighbour_review_hits(usable, users)
     h2 = neighbours.neighbour_review_hits(usable, users, rows_per_task=1)
     assert sorted(h1.collect()) == sorted(h2.collect())
