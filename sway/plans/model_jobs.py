@@ -97,34 +97,47 @@ def _holdout(spark, base_dir, out_dir, job):
     return ws, (train.persist(StorageLevel.MEMORY_AND_DISK), test)
 
 
-def mlp_holdout_predictions(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                            job: str = "mlp_classifier_holdout"):
+def _holdout_result(spark: SparkSession, base_dir: str, out_dir: str | None, job: str,
+                    estimator, summarise) -> DataFrame:
+    """Fit on the cached train part, summarise the test predictions, release the cache.
+
+    Every holdout result is small (one row, or one row per class pair), so it
+    is computed while the split is cached and returned as a local table.
+    """
     ws, (train, test) = _holdout(spark, base_dir, out_dir, job)
-    model = clf.mlp([19, 5, 4, 5], max_iter=100).fit(train)
-    return ws, train, test, model.transform(test)
+    try:
+        pred = estimator.fit(train).transform(test)
+        return clf.materialise(spark, summarise(train, pred))
+    finally:
+        train.unpersist()
 
 
 def mlp_classifier_holdout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out accuracy of a 19-5-4-5 perceptron after 100 iterations."""
-    ws, train, test, pred = mlp_holdout_predictions(spark, base_dir, out_dir)
-    m = classification_metrics(pred)
-    return side_by_side(m, train.agg(F.count(F.lit(1)).alias("train_rows"))).select(
-        "accuracy", "test_error", "train_rows", "test_rows"
-    )
+
+    def summarise(train, pred):
+        m = classification_metrics(pred)
+        return side_by_side(m, train.agg(F.count(F.lit(1)).alias("train_rows"))).select(
+            "accuracy", "test_error", "train_rows", "test_rows"
+        )
+
+    return _holdout_result(spark, base_dir, out_dir, "mlp_classifier_holdout",
+                           clf.mlp([19, 5, 4, 5], max_iter=100), summarise)
 
 
 def mlp_holdout_confusion_matrix(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Confusion matrix of the held-out 19-5-4-5 perceptron: ``class, prediction, n``."""
-    _, _, _, pred = mlp_holdout_predictions(spark, base_dir, out_dir, "mlp_holdout_confusion_matrix")
-    return clf.holdout_confusion(pred)
+    return _holdout_result(spark, base_dir, out_dir, "mlp_holdout_confusion_matrix",
+                           clf.mlp([19, 5, 4, 5], max_iter=100),
+                           lambda train, pred: clf.holdout_confusion(pred))
 
 
 def one_vs_rest_holdout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out metrics of one-vs-rest logistic regression on the five classes."""
-    ws, (train, test) = _holdout(spark, base_dir, out_dir, "one_vs_rest_holdout")
-    pred = clf.one_vs_rest(100).fit(train).transform(test)
-    return classification_metrics(pred).select(
-        "accuracy", "test_error", "weighted_fpr", "weighted_tpr", "test_rows"
+    return _holdout_result(
+        spark, base_dir, out_dir, "one_vs_rest_holdout", clf.one_vs_rest(100),
+        lambda train, pred: classification_metrics(pred).select(
+            "accuracy", "test_error", "weighted_fpr", "weighted_tpr", "test_rows"),
     )
 
 
