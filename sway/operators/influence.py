@@ -152,3 +152,28 @@ def author_activity(usable: DataFrame, reviewers: DataFrame, active: DataFrame,
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("usable_reviews", "active_elite_reviews", "scored_yearly_reviews")],
     )
+
+
+def cohort_scores_by_year(usable: DataFrame, reviewers: DataFrame,
+                          yearly_ratings: DataFrame | None = None) -> DataFrame:
+    """Per cohort and review year: reviewers, scored reviews and their mean yearly score.
+
+    Scores are first summed per (reviewer, year), a partial aggregate, and
+    only those rows meet the profiles, so a prolific reviewer contributes one
+    row per year to the join.  Authors without a profile are left out.
+    """
+    scored = score_reviews(usable, "year", ratings=yearly_ratings)
+    years = usable.select("review_id", F.year("date").cast("int").alias("year"))
+    per_user_year = scored.join(years, "review_id", "inner").groupBy("user_id", "year").agg(
+        F.sum("score").alias("_sum"), F.count(F.lit(1)).alias("_n")
+    )
+    profiles = reviewers.select("user_id", cohort_of("elite").alias("cohort"))
+    return (
+        per_user_year.join(profiles, "user_id", "inner")
+        .groupBy("cohort", "year")
+        .agg(
+            F.count(F.lit(1)).alias("reviewers"),
+            F.sum("_n").alias("scored_reviews"),
+            (F.sum("_sum") / F.sum("_n")).alias("mean_score"),
+        )
+    )

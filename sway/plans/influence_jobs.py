@@ -157,3 +157,14 @@ def review_author_activity(spark: SparkSession, base_dir: str, out_dir: str | No
     usable, yearly = _stage_inputs(ws, "year")
     users = ws.inputs.reviewers()
     return inf.author_activity(usable, users, active_elite_reviews(usable, users), yearly)
+
+
+def cohort_influence_by_year(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean yearly score of elite and never-elite reviews per review year.
+
+    Shows whether the elite reviewers' advantage in influence changes over
+    time.  Columns: ``cohort, year, reviewers, scored_reviews, mean_score``.
+    """
+    ws = Workspace(spark, base_dir, "cohort_influence_by_year", out_dir)
+    usable, yearly = _stage_inputs(ws, "year")
+    return inf.cohort_scores_by_year(usable, ws.inputs.reviewers(), yearly)
