@@ -61,6 +61,8 @@ def test_streaming_yearly_ratings_equal_batch(spark, scratch):
     got = stream_ratings.current_ratings(spark, table, "year")
     expected = ratings.yearly_ratings(reviews.usable_reviews(everything(spark)))
     assert sorted(got.collect()) == sorted(expected.collect())
+    snapshot = stream_ratings.compact_ratings(spark, table, os.path.join(scratch, "snap"), "year")
+    assert sorted(snapshot.collect()) == sorted(expected.collect())
     rows = {(r.business_id, r.year): r.rating for r in got.collect()}
     assert rows[("b1", 2015)] == pytest.approx((4 + 5 + 4) / 3)
     assert ("b1", 2016) in rows and rows[("b1", 2016)] == 5.0
