@@ -158,3 +158,22 @@ def test_planted_signal_is_recovered(spark):
     tree = reg.fit_tree(vtrain, reg.index_categoricals(values), "random_forest")
     baseline = vtest.agg(F.stddev_pop("label")).first()[0]
     assert rmse(tree.transform(vtest)).first().rmse < 0.8 * baseline
+
+
+def test_tree_rules_lists_raw_categories_of_categorical_splits(spark, scratch):
+    # made-up rows: feature 1 takes the values 0, 2 and 7 and decides the label
+    rows = []
+    for i in range(300):
+        v = [0.0, 2.0, 7.0][i % 3]
+        label = 1.0 if v == 2.0 else 0.0
+        rows.append((label, [v, float(i % 50)] + [0.0] * 17))
+    df = libsvm.with_vector(spark.createDataFrame(rows, "label double, features array<double>"))
+    indexer = reg.index_categoricals(df)
+    assert 0 in indexer.categoryMaps
+    model = reg.fit_tree(df, indexer, "decision_tree")
+    nodes = reg.tree_nodes(spark, model, indexer, scratch).collect()
+    root = [n for n in nodes if n.parent_id is None][0]
+    assert root.feature == 1 and root.threshold is None
+    assert set(root.left_categories) <= {0.0, 2.0, 7.0} and 0 < len(root.left_categories) < 3
+    going_left = [n for n in nodes if n.parent_id == root.node_id]
+    assert sum(n.rows for n in going_left) == root.rows == 300
