@@ -55,7 +55,7 @@ def influence_study(spark: SparkSession, base_dir: str, out_dir: str | None = No
     handoff_path = ws.path("influence_lines")
     influence_file.to_influence_lines(elite, "eliteID").unionByName(
         influence_file.to_influence_lines(normal, "normalId")
-    ).write.mode("overwrite").text(handoff_path)
+    ).write.text(handoff_path)
     loaded = ws.table("loaded_influence", influence_file.load_influence(spark.read.text(handoff_path)))
 
     raw = ws.table("features_base19_raw",

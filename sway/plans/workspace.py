@@ -33,9 +33,13 @@ class Workspace:
         return os.path.join(self.out_dir, name)
 
     def table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as Parquet table ``name`` and return the written copy."""
+        """Write ``df`` as Parquet table ``name`` and return the written copy.
+
+        An existing table of that name is never replaced: the write fails
+        instead, so a job cannot delete anything it did not write itself.
+        """
         path = self.path(name)
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -99,5 +99,8 @@ def read_influence_json(spark, path: str) -> DataFrame:
 
 
 def write_influence_json(influence: DataFrame, path: str, id_field: str = "eliteID") -> None:
-    """Write ``user_id, influence`` as JSON lines keyed ``eliteID`` or ``normalId``."""
-    to_influence_lines(influence, id_field).write.mode("overwrite").text(path)
+    """Write ``user_id, influence`` as JSON lines keyed ``eliteID`` or ``normalId``.
+
+    ``path`` must not exist yet; nothing already there is replaced.
+    """
+    to_influence_lines(influence, id_field).write.text(path)

@@ -126,7 +126,7 @@ def write_libsvm(df: DataFrame, path: str, feature_cols: list[str] | None = None
                                                            "features")
         if dict(out.dtypes)["features"].startswith("array"):
             out = with_vector(out)
-    out.write.mode("overwrite").format("libsvm").save(path)
+    out.write.format("libsvm").save(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int = NUM_FEATURES,

@@ -49,8 +49,8 @@ def current_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
-    """Write the current reviews as a snapshot and return it."""
-    current_reviews(spark, table_dir).write.mode("overwrite").parquet(snapshot_dir)
+    """Write the current reviews as a snapshot in the new folder ``snapshot_dir``."""
+    current_reviews(spark, table_dir).write.parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)
 
 

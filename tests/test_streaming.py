@@ -38,7 +38,7 @@ def everything(spark):
 
 def run(spark, folder, start, parts):
     source = os.path.join(folder, "incoming")
-    spark.createDataFrame([], schemas.REVIEWS).write.mode("overwrite").parquet(source)
+    spark.createDataFrame([], schemas.REVIEWS).write.parquet(source)
     query = start(source)
     try:
         for part in parts[:2]:
