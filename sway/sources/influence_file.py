@@ -25,6 +25,12 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ID_FIELDS = ("eliteID", "normalId")
 
 
+def parse_number(text) -> F.Column:
+    """The double of a finite decimal number written as text; null otherwise."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
+
+
 def _non_empty(c):
     return c.isNotNull() & (c != F.lit(""))
 
@@ -48,13 +54,13 @@ def parse_influence_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("_object"), F.lit("not_json_object"))
         .when(id_field.isNull(), F.lit("missing_id"))
-        .when(raw.isNull() | ~raw.rlike(DECIMAL_NUMBER), F.lit("bad_influence"))
+        .when(parse_number(raw).isNull(), F.lit("bad_influence"))
     )
     return parsed.select(
         "value",
         F.when(reason.isNull(), user_id).alias("user_id"),
         F.when(reason.isNull(), id_field).alias("id_field"),
-        F.when(reason.isNull(), raw.try_cast("double")).alias("influence"),
+        F.when(reason.isNull(), parse_number(raw)).alias("influence"),
         reason.alias("reason"),
     )
 

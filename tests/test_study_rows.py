@@ -123,3 +123,13 @@ def test_salted_joins_give_the_same_rows(usable, users):
     h1 = neighbours.neighbour_review_hits(usable, users)
     h2 = neighbours.neighbour_review_hits(usable, users, rows_per_task=1)
     assert sorted(h1.collect()) == sorted(h2.collect())
+
+
+def test_period_lookup_respects_gaps(spark, usable):
+    yearly = ratings.yearly_ratings(usable)
+    rows = usable.select("review_id", "business_id", F.year("date").alias("year"))
+    before = ratings.period_lookup(rows, yearly, "year", -1, "before")
+    got = {r.review_id: r.before for r in before.collect()}
+    assert got["r03"] == 2.5          # 2014 of b1
+    assert got["r09"] is None         # b2 has no 2014: a gap, not the 2013 mean
+    assert got["r08"] is None
