@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sway.functions import scoring
+from sway.functions.buckets import label5
 from sway.functions.dates import period, period_name
 from sway.functions.profile import cohort as cohort_of
 from sway.operators import cohorts as cohort_ops
@@ -177,3 +178,46 @@ def cohort_scores_by_year(usable: DataFrame, reviewers: DataFrame,
             (F.sum("_sum") / F.sum("_n")).alias("mean_score"),
         )
     )
+
+
+def elite_year_effect(usable: DataFrame, reviewers: DataFrame, active: DataFrame,
+                      yearly_ratings: DataFrame | None = None) -> DataFrame:
+    """Per elite reviewer: mean yearly score in elite years against other years.
+
+    ``active`` holds the reviews written in one of their author's elite years
+    (see :func:`sway.operators.neighbours.active_elite_reviews`).  Columns:
+    ``user_id, elite_year_reviews, elite_year_score, other_year_reviews,
+    other_year_score``; a mean over no reviews is null.
+    """
+    scored = score_reviews(usable, "year", ratings=yearly_ratings)
+    flagged = scored.join(active.select("review_id", F.lit(True).alias("_active")),
+                          "review_id", "left")
+    in_year = F.coalesce(F.col("_active"), F.lit(False))
+    per_user = flagged.groupBy("user_id").agg(
+        F.sum(in_year.cast("long")).alias("elite_year_reviews"),
+        F.avg(F.when(in_year, F.col("score"))).alias("elite_year_score"),
+        F.sum((~in_year).cast("long")).alias("other_year_reviews"),
+        F.avg(F.when(~in_year, F.col("score"))).alias("other_year_score"),
+    )
+    members = cohort_ops.cohort_members(reviewers, "elite")
+    return per_user.join(members, "user_id", "left_semi").select(
+        "user_id", "elite_year_reviews", "elite_year_score", "other_year_reviews", "other_year_score"
+    )
+
+
+def influence_calibration(loaded: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Loaded elite influence against recomputed influence, per five-class label.
+
+    Columns: ``label, users, mean_loaded, mean_recomputed``, over reviewers
+    present in both; loaded scores above 1 have no label and are left out.
+    """
+    scores = loaded.where(F.col("id_field") == "eliteID").select(
+        "user_id", F.col("influence").alias("loaded"), label5("influence").alias("label")
+    ).where(F.col("label").isNotNull())
+    both = scores.join(recomputed.select("user_id", F.col("influence").alias("recomputed")),
+                       "user_id", "inner")
+    return both.groupBy("label").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg("loaded").alias("mean_loaded"),
+        F.avg("recomputed").alias("mean_recomputed"),
+    )

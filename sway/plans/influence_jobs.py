@@ -17,6 +17,7 @@ from sway.operators import ratings, reviews
 from sway.operators.cohorts import NORMAL_COHORT_CAP
 from sway.operators.neighbours import active_elite_reviews
 from sway.plans.workspace import Workspace
+from sway.sources.influence_file import load_influence
 
 log = logging.getLogger(__name__)
 
@@ -168,3 +169,30 @@ def cohort_influence_by_year(spark: SparkSession, base_dir: str, out_dir: str |
     ws = Workspace(spark, base_dir, "cohort_influence_by_year", out_dir)
     usable, yearly = _stage_inputs(ws, "year")
     return inf.cohort_scores_by_year(usable, ws.inputs.reviewers(), yearly)
+
+
+def elite_year_effect(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per elite reviewer: mean yearly score of reviews in elite years against other years.
+
+    Separates the status from the person: does an elite reviewer's influence
+    differ in the years they actually held the status?
+    """
+    ws = Workspace(spark, base_dir, "elite_year_effect", out_dir)
+    usable, yearly = _stage_inputs(ws, "year")
+    users = ws.inputs.reviewers()
+    return inf.elite_year_effect(usable, users, active_elite_reviews(usable, users), yearly)
+
+
+def influence_score_calibration(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The influence hand-off file's elite scores against the recomputed yearly influence.
+
+    Per five-class label of the loaded score: how many reviewers have both,
+    and the mean loaded and recomputed influence.  Checks that a delivered
+    hand-off file agrees with the review data it should come from.
+    """
+    ws = Workspace(spark, base_dir, "influence_score_calibration", out_dir)
+    usable, yearly = _stage_inputs(ws, "year")
+    recomputed = ws.table(
+        "influence", inf.cohort_influence(usable, ws.inputs.reviewers(), "elite", "year", ratings=yearly))
+    loaded = load_influence(ws.inputs.lines("influence_lines"))
+    return inf.influence_calibration(loaded, recomputed)
