@@ -177,3 +177,37 @@ def test_tree_rules_lists_raw_categories_of_categorical_splits(spark, scratch):
     assert set(root.left_categories) <= {0.0, 2.0, 7.0} and 0 < len(root.left_categories) < 3
     going_left = [n for n in nodes if n.parent_id == root.node_id]
     assert sum(n.rows for n in going_left) == root.rows == 300
+
+
+def test_prediction_scoring_covers_complete_profiles(spark, sf01, valid_lines):
+    from sway.operators.features import BASE19, base19_columns
+    from sway.sources.tables import TableFolder
+
+    got = model_jobs.influence_prediction_scoring(spark, sf01)
+    columns = base19_columns()
+    complete = TableFolder(spark, sf01).reviewers().select(
+        "user_id", *[columns[c].alias(c) for c in BASE19]).dropna()
+    assert got.count() == complete.count() == got.select("user_id").distinct().count()
+    lo, hi = valid_lines.agg(F.min("label"), F.max("label")).first()
+    p = got.agg(F.min("predicted_influence"), F.max("predicted_influence")).first()
+    assert lo - 1e-12 <= p[0] and p[1] <= hi + 1e-12
+
+
+def test_profile_classification_report_rows(spark, sf01):
+    rows = {r.model: r for r in model_jobs.profile_classification_report(spark, sf01).collect()}
+    assert set(rows) == {"mlp", "one_vs_rest"}
+    assert rows["mlp"].layers == "19,500,5" and rows["one_vs_rest"].layers is None
+    for r in rows.values():
+        assert r.max_iter == 100 and 0 <= r.accuracy <= 1 and 0 <= r.weighted_fpr <= 1
+        assert r.weighted_tpr == pytest.approx(r.accuracy)
+        assert r.test_error == pytest.approx(1 - r.accuracy)
+
+
+def test_study_report_has_every_stage(spark, sf001):
+    from sway.plans.study import influence_study
+
+    report = influence_study(spark, sf001).collect()
+    stages = {r.stage for r in report}
+    assert stages == {"ratings", "influence", "features", "regression", "classification"}
+    users = {r.name: r.value for r in report if r.stage == "influence" and r.metric == "users"}
+    assert set(users) == {"elite", "normal"}
