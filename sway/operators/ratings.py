@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sway.functions.dates import period, period_name
+from sway.operators.skew import HOT_KEY_ROWS, salted_join
 
 BUSINESS = "business_id"
 
@@ -77,11 +78,12 @@ def period_lookup(reviews: DataFrame, ratings: DataFrame, grain: str, offset: in
     return reviews.join(shifted, [BUSINESS, p], "left")
 
 
-def review_rating_context(usable: DataFrame) -> DataFrame:
+def review_rating_context(usable: DataFrame, rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
     """Per usable review: the business's ratings in the adjacent years and months.
 
     The yearly context is folded into the monthly one first (both are small
-    tables keyed by business and period), so the reviews are joined once.
+    tables keyed by business and period), so the reviews are joined once;
+    months with more than ``rows_per_task`` reviews are split over salts.
     """
     yearly = rating_context(yearly_ratings(usable), "year").select(
         BUSINESS,
@@ -92,6 +94,7 @@ def review_rating_context(usable: DataFrame) -> DataFrame:
     monthly = rating_context(monthly_ratings(usable), "month").select(
         BUSINESS,
         "month_index",
+        "reviews",
         F.col("prev_rating").alias("prev_month_rating"),
         F.col("next_rating").alias("next_month_rating"),
     )
@@ -104,7 +107,9 @@ def review_rating_context(usable: DataFrame) -> DataFrame:
         period("date", "year").alias("year"),
         period("date", "month").alias("month_index"),
     )
-    return reviews.join(months.drop("year"), [BUSINESS, "month_index"], "inner").select(
+    joined = salted_join(reviews, months.drop("year"), [BUSINESS, "month_index"], "reviews",
+                         "review_id", rows_per_task)
+    return joined.select(
         "review_id",
         BUSINESS,
         "year",

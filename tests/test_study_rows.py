@@ -117,6 +117,9 @@ def test_salted_joins_give_the_same_rows(usable, users):
     a = neighbours.neighbour_review_means(usable)
     b = neighbours.neighbour_review_means(usable, rows_per_task=1)
     assert sorted(a.collect()) == sorted(b.collect())
+    c1 = ratings.review_rating_context(usable)
+    c2 = ratings.review_rating_context(usable, rows_per_task=1)
+    assert sorted(c1.collect()) == sorted(c2.collect())
     e1 = neighbours.active_elite_reviews(usable, users)
     e2 = neighbours.active_elite_reviews(usable, users, rows_per_task=1)
     assert sorted(e1.collect()) == sorted(e2.collect())
