@@ -221,3 +221,37 @@ def influence_calibration(loaded: DataFrame, recomputed: DataFrame) -> DataFrame
         F.avg("loaded").alias("mean_loaded"),
         F.avg("recomputed").alias("mean_recomputed"),
     )
+
+
+def business_influence_exposure(usable: DataFrame, reviewers: DataFrame, elite_influence: DataFrame,
+                                rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per business and year: how much of its reviewing comes from elite reviewers.
+
+    Columns: ``business_id, year, reviews, elite_reviews, elite_share,
+    elite_authors, mean_elite_influence`` (the mean yearly influence of the
+    year's distinct elite authors that have one; null when none has).
+    Reviews are first counted per (business, year, author), a partial
+    aggregate; the author join then splits prolific authors over salts.
+    """
+    per_author = usable.groupBy(
+        "business_id", F.year("date").cast("int").alias("year"), "user_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    rows_per_user = per_author.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    profiles = (
+        reviewers.select("user_id", (cohort_of("elite") == F.lit("elite")).alias("is_elite"))
+        .join(elite_influence.select("user_id", "influence"), "user_id", "left")
+        .join(rows_per_user, "user_id", "inner")
+    )
+    joined = salted_join(per_author, profiles, ["user_id"], "rows", "business_id", rows_per_task,
+                         how="left")
+    elite = F.coalesce(F.col("is_elite"), F.lit(False))
+    return joined.groupBy("business_id", "year").agg(
+        F.sum("n").alias("reviews"),
+        F.sum(F.when(elite, F.col("n")).otherwise(0)).alias("elite_reviews"),
+        F.sum(elite.cast("long")).alias("elite_authors"),
+        F.avg(F.when(elite, F.col("influence"))).alias("mean_elite_influence"),
+    ).select(
+        "business_id", "year", "reviews", "elite_reviews",
+        (F.col("elite_reviews") / F.col("reviews")).alias("elite_share"),
+        "elite_authors", "mean_elite_influence",
+    )

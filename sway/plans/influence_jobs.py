@@ -196,3 +196,17 @@ def influence_score_calibration(spark: SparkSession, base_dir: str, out_dir: str
         "influence", inf.cohort_influence(usable, ws.inputs.reviewers(), "elite", "year", ratings=yearly))
     loaded = load_influence(ws.inputs.lines("influence_lines"))
     return inf.influence_calibration(loaded, recomputed)
+
+
+def business_influence_exposure(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per business and year: elite share of its reviews and its elite authors' influence.
+
+    Finds the businesses whose ratings the study says are led by elite
+    reviewers.  Writes the elite yearly influence it uses.
+    """
+    ws = Workspace(spark, base_dir, "business_influence_exposure", out_dir)
+    usable, yearly = _stage_inputs(ws, "year")
+    reviewers = ws.inputs.reviewers()
+    elite = ws.table("elite_influence",
+                     inf.cohort_influence(usable, reviewers, "elite", "year", ratings=yearly))
+    return inf.business_influence_exposure(usable, reviewers, elite)

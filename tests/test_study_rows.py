@@ -117,6 +117,10 @@ def test_salted_joins_give_the_same_rows(usable, users):
     a = neighbours.neighbour_review_means(usable)
     b = neighbours.neighbour_review_means(usable, rows_per_task=1)
     assert sorted(a.collect()) == sorted(b.collect())
+    elite = influence.cohort_influence(usable, users, "elite", "year")
+    x1 = influence.business_influence_exposure(usable, users, elite)
+    x2 = influence.business_influence_exposure(usable, users, elite, rows_per_task=1)
+    assert sorted(x1.collect()) == sorted(x2.collect())
     c1 = ratings.review_rating_context(usable)
     c2 = ratings.review_rating_context(usable, rows_per_task=1)
     assert sorted(c1.collect()) == sorted(c2.collect())
