@@ -19,6 +19,9 @@ NORMAL_COHORT_CAP = 47343
 # Largest capped cohort that is shipped to every task instead of shuffled.
 BROADCAST_CAP_LIMIT = 2_000_000
 
+# Tasks whose top-k lists the capped cohort's merge receives at most.
+TOP_K_MERGE_PARTITIONS = 256
+
 
 def reviewer_cohorts(reviewers: DataFrame) -> DataFrame:
     """``user_id, cohort, elite_years`` for every reviewer."""
@@ -36,13 +39,19 @@ def normal_users(reviewers: DataFrame, cap: int | None = None) -> DataFrame:
     """Never-elite reviewers; with ``cap``, only the ``cap`` smallest user ids.
 
     The cap is taken before any join, in binary order of ``user_id``, so it
-    is repeatable.  It plans as a bounded top-k (each task keeps ``cap``
-    rows), never as a global sort.
+    is repeatable.  It plans as a top-k, never as a global sort: each task
+    keeps its ``cap`` smallest ids and one task merges them.  The ids are
+    first coalesced (without a shuffle) into at most
+    ``TOP_K_MERGE_PARTITIONS`` tasks, so the merge sees at most
+    ``TOP_K_MERGE_PARTITIONS * cap`` ids however large the table is.
     """
     normal = reviewers.where(is_never_elite("elite"))
     if cap is None:
         return normal
-    return normal.orderBy(F.col("user_id").asc()).limit(int(cap))
+    ids = normal.select("user_id")
+    if ids.rdd.getNumPartitions() > TOP_K_MERGE_PARTITIONS:
+        ids = ids.coalesce(TOP_K_MERGE_PARTITIONS)
+    return ids.orderBy(F.col("user_id").asc()).limit(int(cap))
 
 
 def cohort_members(reviewers: DataFrame, which: str, cap: int | None = None) -> DataFrame:
