@@ -33,6 +33,11 @@ from sway.operators.skew import HOT_KEY_ROWS, salted_join
 DAY = ["business_id", "date"]
 
 
+def day_counts(usable: DataFrame) -> DataFrame:
+    """Usable reviews per (business, day), a partial aggregate."""
+    return usable.groupBy(*DAY).agg(F.count(F.lit(1)).alias("reviews"))
+
+
 def _day_edges(usable: DataFrame, k: int) -> DataFrame:
     """Per (business, day): the first k and last k stars in review_id order."""
     rows = usable.select("business_id", "date", "review_id", "stars")
@@ -51,8 +56,7 @@ def _day_edges(usable: DataFrame, k: int) -> DataFrame:
         .groupBy(*DAY)
         .agg(F.sort_array(F.collect_list(pair)).alias("tail"))
     )
-    counts = rows.groupBy(*DAY).agg(F.count(F.lit(1)).alias("reviews"))
-    return head.join(tail, DAY, "inner").join(counts, DAY, "inner").select(
+    return head.join(tail, DAY, "inner").join(day_counts(usable), DAY, "inner").select(
         *DAY,
         "reviews",
         F.transform("head", lambda s: s["stars"]).alias("head"),
@@ -90,7 +94,8 @@ def neighbour_review_means(usable: DataFrame, k: int = 10,
     """Per usable review: mean and count of its k earlier and k later neighbours."""
     means = day_neighbour_means(usable, k)
     reviews = usable.select("review_id", *DAY)
-    return salted_join(reviews, means, DAY, "reviews", "review_id", rows_per_task).select(
+    return salted_join(reviews, means, DAY, "reviews", "review_id", rows_per_task,
+                       counts=day_counts(usable)).select(
         "review_id", "business_id", "earlier_mean", "earlier_count", "later_mean", "later_count"
     )
 
@@ -117,7 +122,8 @@ def active_elite_reviews(usable: DataFrame, reviewers: DataFrame,
     ).withColumn("elite_year", F.date_format("date", "yyyy"))
     counts = reviews.groupBy(*keys).agg(F.count(F.lit(1)).alias("reviews"))
     pairs = elite_years.join(counts, keys, "inner")
-    return salted_join(reviews, pairs, keys, "reviews", "review_id", rows_per_task).select(
+    return salted_join(reviews, pairs, keys, "reviews", "review_id", rows_per_task,
+                       counts=counts).select(
         "review_id", "user_id", "business_id", "stars", "date", "year"
     )
 
@@ -127,7 +133,8 @@ def neighbour_review_hits(usable: DataFrame, reviewers: DataFrame, k: int = 10,
     """Per active elite review with both sides: ``before, after`` and ``hit``."""
     means = day_neighbour_means(usable, k)
     active = active_elite_reviews(usable, reviewers, rows_per_task)
-    joined = salted_join(active, means, DAY, "reviews", "review_id", rows_per_task).where(
+    joined = salted_join(active, means, DAY, "reviews", "review_id", rows_per_task,
+                         counts=day_counts(usable)).where(
         (F.col("earlier_count") > 0) & (F.col("later_count") > 0)
     )
     return joined.select(

@@ -32,13 +32,16 @@ def hot_keys(small: DataFrame, keys: list[str], count_col: str, rows_per_task: i
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], count_col: str,
                 spread_col: str, rows_per_task: int = HOT_KEY_ROWS,
-                how: str = "inner") -> DataFrame:
+                how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
     """``big.join(small, keys, how)`` with the hot keys of ``small`` split over salts.
 
-    ``count_col`` on ``small`` is the number of ``big`` rows per key;
-    ``spread_col`` on ``big`` spreads a hot key's rows over its salts.
+    ``count_col`` is the number of ``big`` rows per key, read from ``counts``
+    when given (a cheap table of ``keys`` and ``count_col``) and otherwise
+    from ``small``; ``spread_col`` on ``big`` spreads a hot key's rows over
+    its salts.
     """
-    hot = F.broadcast(hot_keys(small, keys, count_col, rows_per_task))
+    source = counts if counts is not None else small
+    hot = F.broadcast(hot_keys(source, keys, count_col, rows_per_task))
     salted_big = big.join(hot, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
