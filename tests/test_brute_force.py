@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from sway.functions import scoring
+from sway.functions.dates import strict_date
 from sway.operators import neighbours
 
 
@@ -96,3 +97,32 @@ def test_hit_rate_with_k_of_one(spark):
     got = {r.review_id: (r.earlier_mean, r.later_mean)
            for r in neighbours.neighbour_review_means(df, k=1).collect()}
     assert got == {"a": (None, 4.0), "b": (3.0, 5.0), "c": (4.0, None)}
+
+
+def test_strict_date_matches_python_calendar(spark):
+    # made-up date strings: mostly well-formed shapes with impossible days and months mixed in
+    rng = random.Random(11)
+    texts = []
+    for _ in range(3000):
+        y, m, d = rng.randint(1990, 2030), rng.randint(0, 13), rng.randint(0, 32)
+        shape = rng.random()
+        if shape < 0.8:
+            texts.append(f"{y:04d}-{m:02d}-{d:02d}")
+        elif shape < 0.9:
+            texts.append(f"{y}-{m}-{d}")
+        else:
+            texts.append(f"{y:04d}/{m:02d}/{d:02d}")
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", strict_date("t").alias("d")).collect()
+
+    def python_date(t):
+        parts = t.split("-")
+        if len(parts) != 3 or [len(p) for p in parts] != [4, 2, 2] or not all(p.isdigit() for p in parts):
+            return None
+        try:
+            return datetime.date(int(parts[0]), int(parts[1]), int(parts[2]))
+        except ValueError:
+            return None
+
+    for r in got:
+        assert r.d == python_date(r.t), r
