@@ -1,7 +1,10 @@
 """Column rules and window operators against plain-Python versions on random inputs."""
 
 import datetime
+import json
+import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,6 +12,7 @@ import pytest
 from sway.functions import scoring
 from sway.functions.dates import strict_date
 from sway.operators import neighbours
+from sway.sources.influence_file import parse_influence_lines
 
 
 def py_trend(r, b, a):
@@ -126,3 +130,55 @@ def test_strict_date_matches_python_calendar(spark):
 
     for r in got:
         assert r.d == python_date(r.t), r
+
+
+def python_influence(line):
+    """(user_id, id_field, influence) of a valid hand-off line, else None."""
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    for field in ("eliteID", "normalId"):
+        uid = obj.get(field)
+        if isinstance(uid, str) and uid != "":
+            break
+    else:
+        return None
+    raw = obj.get("influence")
+    if isinstance(raw, bool) or raw is None:
+        return None
+    if isinstance(raw, (int, float)):
+        value = float(raw)
+    elif isinstance(raw, str) and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", raw):
+        value = float(raw)
+    else:
+        return None
+    return (uid, field, value) if math.isfinite(value) else None
+
+
+def test_influence_parser_matches_python_json(spark):
+    # made-up hand-off lines in every shape the files contain, plus truncations
+    rng = random.Random(5)
+    lines = []
+    for i in range(1500):
+        field = rng.choice(["eliteID", "normalId"])
+        uid = rng.choice([f"u{i:05d}", "", f"u{i % 40:05d}"])
+        value = rng.choice([f'"{rng.random():.6f}"', f"{rng.random():.6f}", '"NaN"', '""', '"1.5"',
+                            "null", '"abc"', "true", f'"{rng.randint(0, 3)}"'])
+        line = '{"%s":"%s","influence":%s}' % (field, uid, value)
+        shape = rng.random()
+        if shape < 0.1:
+            line = line[: rng.randint(1, len(line) - 1)]
+        elif shape < 0.13:
+            line = "Average = 0.17"
+        elif shape < 0.16:
+            line = '{"influence":"0.4"}'
+        lines.append((line,))
+    got = parse_influence_lines(spark.createDataFrame(lines, "value string")).collect()
+    assert len(got) == len(lines)
+    for r in got:
+        want = python_influence(r.value)
+        have = None if r.reason is not None else (r.user_id, r.id_field, r.influence)
+        assert have == want, (r.value, have, want)
