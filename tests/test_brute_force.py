@@ -12,6 +12,7 @@ import pytest
 from sway.functions import scoring
 from sway.functions.dates import strict_date
 from sway.operators import neighbours
+from sway.sources import libsvm
 from sway.sources.influence_file import parse_influence_lines
 
 
@@ -182,3 +183,54 @@ def test_influence_parser_matches_python_json(spark):
         want = python_influence(r.value)
         have = None if r.reason is not None else (r.user_id, r.id_field, r.influence)
         assert have == want, (r.value, have, want)
+
+
+NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def python_training_line(line, width=19):
+    """(label, dense features) of a valid LIBSVM line, else None."""
+    text = line.rstrip()
+    if text == "":
+        return None
+    tokens = text.split(" ")
+    if not NUMBER.fullmatch(tokens[0]):
+        return None
+    features = [0.0] * width
+    last = 0
+    for token in tokens[1:]:
+        index, sep, value = token.partition(":")
+        if not sep or not index.isdigit() or not NUMBER.fullmatch(value):
+            return None
+        if not last < int(index) <= width:
+            return None
+        last = int(index)
+        features[last - 1] = float(value)
+    return float(tokens[0]), features
+
+
+def test_training_parser_matches_python(spark):
+    # made-up LIBSVM lines: omitted features, bad indices and values, blanks, trailing spaces
+    rng = random.Random(9)
+    lines = []
+    for _ in range(1500):
+        indices = sorted(rng.sample(range(1, 22), rng.randint(0, 8)))
+        if rng.random() < 0.1 and indices:
+            indices.append(indices[0])
+        pairs = [f"{i}:{rng.choice([str(rng.randint(0, 9)), f'{rng.random():.3f}', 'x', '1e2'])}"
+                 for i in indices]
+        label = rng.choice([f"{rng.random():.4f}", "nan", "1", "-0.5"])
+        line = " ".join([label] + pairs)
+        shape = rng.random()
+        if shape < 0.05:
+            line = ""
+        elif shape < 0.1:
+            line = line + "  "
+        elif shape < 0.13:
+            line = line.replace(" ", "  ", 1)
+        lines.append((line,))
+    got = libsvm.parse_training_lines(spark.createDataFrame(lines, "value string")).collect()
+    for r in got:
+        want = python_training_line(r.value)
+        have = None if r.reason is not None else (r.label, list(r.features))
+        assert have == want, (r.value, have, want)
