@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sway.llm import encoding, exact_dedup, inner_products, language, near_dedup, packing, secrets, toxicity, warc
+from sway.llm import encoding, exact_dedup, inner_products, language, near_dedup, packing, paragraphs, secrets, toxicity, warc
 from sway.llm.storage import default_vocabulary, read_table
 from sway.session import run_dir
 
@@ -44,6 +44,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, folder, "documents"), default_vocabulary(WORD_VOCABULARY))
 
 
+def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of more than 50 words that several ``documents`` share."""
+    return paragraphs.repeated_paragraphs(read_table(spark, folder, "documents"))
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Language of all ``documents``, learned from those with a known one."""
     return language.language_predictions(read_table(spark, folder, "documents"))
