@@ -7,9 +7,8 @@ generation.  Let ``r`` be a review's stars, ``b`` the business's mean rating
 Period score (``review_score``)::
 
     closeness = clamp((0.7 - |a - r|) / 0.5, 0, 1)
-    trend     = [|r - a| < 0.2]  if |r - b| < 0.2
-                [a <= r]         else if r < b
-                [a >= r]         else
+    trend     = [|a - r| < 0.2]          if |b - r| < 0.2
+                [(a - r) (b - r) <= 0]   else
     score     = 0.5 * trend + 0.5 * closeness
 
 The influence study stores means, buffers and scores as 32-bit floats, and
@@ -51,33 +50,19 @@ def _f32_lit(x: float) -> Column:
 
 
 def trend(stars, before, after, buffer: float = 0.2) -> Column:
-    """1 when the mean reached or passed the review, or stayed level with it."""
-    r = _col(stars).cast("double")
-    b = as_float32(before)
-    a = as_float32(after)
-    buf = _f32_lit(buffer).cast("double")
-    return (
-        F.when(r.isNull() | b.isNull() | a.isNull(), F.lit(None).cast("int"))
-        .when(F.abs(r - b) < buf, (F.abs(r - a) < buf).cast("int"))
-        .when(r < b, (a <= r).cast("int"))
-        .when(r > b, (a >= r).cast("int"))
-        .otherwise(F.lit(0))
-    )
-
-
-def closeness(stars, after, equal: float = 0.2, within: float = 0.5) -> Column:
-    """1 within ``equal`` stars of the review, falling linearly to 0 ``within`` later."""
-    r = _col(stars).cast("double")
-    a = as_float32(after)
-    diff = as_float32(F.abs(a - r))
-    eq = F.lit(float(equal))
-    wi = F.lit(float(within))
-    return (
-        F.when(diff.isNull(), F.lit(None).cast("double"))
-        .when(diff < eq, F.lit(1.0))
-        .when(diff - eq > wi, F.lit(0.0))
-        .otherwise(float_decimal((wi - (diff - eq)) / wi))
-    )
+    """1 when the mean reached or crossed the review, or stayed level with it; null if a value is."""
+    r, b, a = _col(stars).cast("double"), as_float32(before), as_float32(after)
+    level = _f32_lit(buffer).cast("double")
+    # Before and after lie on different sides of the review when these differences differ in sign.
+    crossed = (a - r) * (b - r) <= 0
+    return F.when(F.abs(b - r) < level, F.abs(a - r) < level).otherwise(crossed).cast("int")
+
+
+def closeness(stars, after) -> Column:
+    """``(0.7 - |after - stars|) / 0.5``, kept within 0 and 1; null if a value is."""
+    gap = as_float32(F.abs(as_float32(after) - _col(stars)))
+    share = F.least(F.greatest((F.lit(0.7) - gap) / F.lit(0.5), F.lit(0.0)), F.lit(1.0))
+    return F.when(gap.isNotNull(), float_decimal(share))
 
 
 def review_score(trend_col, closeness_col, weight: float = 0.5) -> Column:

@@ -25,18 +25,23 @@ def uniform(seed: int, *cols) -> F.Column:
 
 def assign_parts(df: DataFrame, weights=WEIGHTS, seed: int = SEED, key_cols=None,
                  names=("train", "test")) -> DataFrame:
-    """Add ``part``: ``names[i]`` with probability ``weights[i]`` (normalised)."""
+    """Add ``part``: ``names[i]`` with probability ``weights[i]`` (normalised).
+
+    Equal rows are numbered and their numbers hashed too, so that they spread over the parts as others do.
+    """
     total = float(sum(weights))
     cuts = []
     acc = 0.0
     for w in weights[:-1]:
         acc += w / total
         cuts.append(acc)
-    u = uniform(seed, *(key_cols or df.columns))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    u = uniform(seed, *(key_cols or df.columns), "_copy")
     part = F.lit(names[len(weights) - 1])
     for cut, name in reversed(list(zip(cuts, names))):
         part = F.when(u < F.lit(cut), F.lit(name)).otherwise(part)
-    return df.withColumn("part", part)
+    return rows.select(*df.columns, part.alias("part"))
 
 
 def train_test_split(df: DataFrame, weights=WEIGHTS, seed: int = SEED,

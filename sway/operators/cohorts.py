@@ -10,17 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sway.functions.profile import cohort, elite_years, is_never_elite
 
 # Default size of the never-elite comparison group.
 NORMAL_COHORT_CAP = 47343
 
-# Largest capped cohort that is shipped to every task instead of shuffled.
-BROADCAST_CAP_LIMIT = 2_000_000
-
-# Tasks whose top-k lists the capped cohort's merge receives at most.
-TOP_K_MERGE_PARTITIONS = 256
+# Leading characters of a user id by which the cap is first narrowed down.
+PREFIX = 3
 
 
 def reviewer_cohorts(reviewers: DataFrame) -> DataFrame:
@@ -39,26 +37,25 @@ def normal_users(reviewers: DataFrame, cap: int | None = None) -> DataFrame:
     """Never-elite reviewers; with ``cap``, only the ``cap`` smallest user ids.
 
     The cap is taken before any join, in binary order of ``user_id``, so it
-    is repeatable.  It plans as a top-k, never as a global sort: each task
-    keeps its ``cap`` smallest ids and one task merges them.  The ids are
-    first coalesced (without a shuffle) into at most
-    ``TOP_K_MERGE_PARTITIONS`` tasks, so the merge sees at most
-    ``TOP_K_MERGE_PARTITIONS * cap`` ids however large the table is.
+    is repeatable.  Ids are first counted by their leading characters; only
+    those up to the group in which the count passes the cap are sorted, so the
+    task that merges them gets little more than ``cap`` ids.
     """
     normal = reviewers.where(is_never_elite("elite"))
     if cap is None:
         return normal
-    ids = normal.select("user_id")
-    if ids.rdd.getNumPartitions() > TOP_K_MERGE_PARTITIONS:
-        ids = ids.coalesce(TOP_K_MERGE_PARTITIONS)
-    return ids.orderBy(F.col("user_id").asc()).limit(int(cap))
+    ids = normal.select("user_id", F.substring("user_id", 1, PREFIX).alias("_prefix"))
+    before = F.coalesce(F.sum("count").over(Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    needed = ids.groupBy("_prefix").count().withColumn("_before", before).where(F.col("_before") < int(cap))
+    near = ids.join(needed, "_prefix", "left_semi")
+    return near.select("user_id").orderBy(F.col("user_id").asc()).limit(int(cap))
 
 
 def cohort_members(reviewers: DataFrame, which: str, cap: int | None = None) -> DataFrame:
     """``user_id`` of the ``'elite'`` or ``'normal'`` cohort.
 
-    A capped cohort has a proven size bound, so it is marked for broadcast
-    when the cap is small; an uncapped cohort grows with the data and is
+    A capped cohort has a proven size bound, so it is marked for broadcast;
+    an uncapped cohort grows with the data and is
     left to the planner.
     """
     if which == "elite":
@@ -67,6 +64,6 @@ def cohort_members(reviewers: DataFrame, which: str, cap: int | None = None) ->
         members = normal_users(reviewers, cap).select("user_id")
     else:
         raise ValueError(f"unknown cohort {which!r}; use 'elite' or 'normal'")
-    if which == "normal" and cap is not None and cap <= BROADCAST_CAP_LIMIT:
+    if which == "normal" and cap is not None:
         return F.broadcast(members)
     return members

@@ -84,9 +84,14 @@ def score_reviews(usable: DataFrame, grain: str = "year", direction: str = "as_c
 
 
 def user_influence(scored: DataFrame, score_col: str = "score") -> DataFrame:
-    """``user_id, influence, scored_reviews``: mean score per reviewer."""
+    """``user_id, influence, scored_reviews``: mean score per reviewer.
+
+    Scores are added up as billionths, so the mean doesn't depend on their order and three scores of 0.7 have
+    a mean of exactly 0.7.
+    """
+    billionths = F.sum(F.round(F.col(score_col) * 1e9).cast("long"))
     return scored.groupBy("user_id").agg(
-        F.avg(F.col(score_col)).alias("influence"),
+        (billionths / (F.count(score_col) * F.lit(1e9))).alias("influence"),
         F.count(F.lit(1)).alias("scored_reviews"),
     )
 
@@ -94,9 +99,16 @@ def user_influence(scored: DataFrame, score_col: str = "score") -> DataFrame:
 def cohort_influence(usable: DataFrame, reviewers: DataFrame, cohort: str = "elite",
                      grain: str = "year", direction: str = "as_coded",
                      cap: int | None = None, ratings: DataFrame | None = None) -> DataFrame:
-    """Influence of every member of a cohort that has at least one scored review."""
-    per_user = user_influence(score_reviews(usable, grain, direction, ratings))
+    """Influence of every member of a cohort that has at least one scored review.
+
+    A capped cohort is small, so its reviews are picked out before they are joined to the ratings, which
+    still come from all reviews.
+    """
     members = cohort_ops.cohort_members(reviewers, cohort, cap)
+    if cap is not None:
+        ratings = period_ratings(usable, grain) if ratings is None else ratings
+        return user_influence(score_reviews(usable.join(members, "user_id", "left_semi"), grain, direction, ratings))
+    per_user = user_influence(score_reviews(usable, grain, direction, ratings))
     return per_user.join(members, "user_id", "left_semi")
 
 
@@ -210,10 +222,11 @@ def influence_calibration(loaded: DataFrame, recomputed: DataFrame) -> DataFrame
 
     Columns: ``label, users, mean_loaded, mean_recomputed``, over reviewers
     present in both; loaded scores above 1 have no label and are left out.
+    A reviewer with several loaded scores of a label counts once, with their mean.
     """
     scores = loaded.where(F.col("id_field") == "eliteID").select(
         "user_id", F.col("influence").alias("loaded"), label5("influence").alias("label")
-    ).where(F.col("label").isNotNull())
+    ).where(F.col("label").isNotNull()).groupBy("user_id", "label").agg(F.avg("loaded").alias("loaded"))
     both = scores.join(recomputed.select("user_id", F.col("influence").alias("recomputed")),
                        "user_id", "inner")
     return both.groupBy("label").agg(

@@ -37,8 +37,12 @@ def report_path(spark: SparkSession) -> str:
 
 
 def append_report(spark: SparkSession, rows: DataFrame, job: str) -> None:
-    """Append comparison rows, tagged with the job and time, to the report table."""
-    tagged = rows.select(F.lit(job).alias("job"), F.current_timestamp().alias("run_at"), "*")
+    """Append comparison rows, tagged with the job and time, to the report table.
+
+    Models have different metrics, so a row holds them as a map from name to text.
+    """
+    metrics = F.create_map(*[x for c in rows.columns for x in (F.lit(c), F.col(c).cast("string"))])
+    tagged = rows.select(F.lit(job).alias("job"), F.current_timestamp().alias("run_at"), metrics.alias("metrics"))
     tagged.write.mode("append").parquet(report_path(spark))
 
 

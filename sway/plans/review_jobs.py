@@ -59,9 +59,9 @@ def review_validation(spark: SparkSession, base_dir: str, out_dir: str | None =
     )
     # one pass, one write: the two tables are the two partitions of the checked reviews
     ws.table("checked_reviews", classified, partition_by=["status"])
-    return spark.read.parquet(ws.path("checked_reviews/status=quarantine")).select(
-        "review_id", "ingested_at", "reason"
-    )
+    # the declared schema holds when either partition, or both, have no rows
+    checked = spark.read.schema(classified.schema).parquet(ws.path("checked_reviews"))
+    return checked.where(F.col("status") == "quarantine").select("review_id", "ingested_at", "reason")
 
 
 def usable_reviews_table(spark: SparkSession, out_dir: str) -> DataFrame:

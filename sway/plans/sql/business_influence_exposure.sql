@@ -30,19 +30,14 @@ pairs AS (
 ),
 rules AS (
     SELECT review_id, user_id, stars, b, a,
-           CASE WHEN abs(stars - b) < CAST(CAST(0.2 AS FLOAT) AS DOUBLE)
-                    THEN CAST(abs(stars - a) < CAST(CAST(0.2 AS FLOAT) AS DOUBLE) AS INTEGER)
-                WHEN stars < b THEN CAST(a <= stars AS INTEGER)
-                WHEN stars > b THEN CAST(a >= stars AS INTEGER)
-                ELSE 0 END AS trend,
+           CAST(CASE WHEN abs(b - stars) < CAST(CAST(0.2 AS FLOAT) AS DOUBLE) THEN abs(a - stars) < CAST(CAST(0.2 AS FLOAT) AS DOUBLE)
+                     ELSE (a - stars) * (b - stars) <= 0 END AS INTEGER) AS trend,
            CAST(CAST(abs(a - stars) AS FLOAT) AS DOUBLE) AS diff
     FROM pairs
 ),
 scores AS (
     SELECT review_id, user_id, stars, b, a, trend,
-           CASE WHEN diff < 0.2 THEN 1.0
-                WHEN diff - 0.2 > 0.5 THEN 0.0
-                ELSE CAST(CAST(CAST((0.5 - (diff - 0.2)) / 0.5 AS FLOAT) AS VARCHAR) AS DOUBLE) END AS closeness
+           CAST(CAST(CAST(least(greatest((0.7 - diff) / 0.5, 0), 1) AS FLOAT) AS VARCHAR) AS DOUBLE) AS closeness
     FROM rules
 ),
 scored AS (

@@ -24,7 +24,6 @@ from sway.models import regressors as reg
 from sway.models.metrics import rmse
 from sway.models.split import train_test_split
 from sway.operators import features, influence, ratings, reviews
-from sway.operators.cohorts import NORMAL_COHORT_CAP
 from sway.plans.workspace import Workspace
 from sway.sources import influence_file, libsvm
 
@@ -50,8 +49,7 @@ def influence_study(spark: SparkSession, base_dir: str, out_dir: str | None = No
     elite = ws.table("elite_influence",
                      influence.cohort_influence(usable, reviewers, "elite", "year", ratings=yearly))
     normal = ws.table("normal_influence",
-                      influence.cohort_influence(usable, reviewers, "normal", "year",
-                                                 cap=NORMAL_COHORT_CAP, ratings=yearly))
+                      influence.cohort_influence(usable, reviewers, "normal", "year", ratings=yearly))
     handoff_path = ws.path("influence_lines")
     influence_file.to_influence_lines(elite, "eliteID").unionByName(
         influence_file.to_influence_lines(normal, "normalId")

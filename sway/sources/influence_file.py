@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from sway import schemas
 
@@ -28,7 +29,18 @@ ID_FIELDS = ("eliteID", "normalId")
 def parse_number(text) -> F.Column:
     """The double of a finite decimal number written as text; null otherwise."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+
+
+def parse_object(text: str, schema: StructType) -> F.Column:
+    """The fields of a text that is one JSON object and nothing else; null otherwise.
+
+    As the only element of an array, an object can have nothing after it.
+    """
+    items = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    whole = F.json_object_keys(text).isNotNull() & (F.size(items) == 1)
+    return F.when(whole, F.try_element_at(items, F.lit(1)))
 
 
 def _non_empty(c):
@@ -43,8 +55,7 @@ def parse_influence_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = lines.select(
         F.col("value"),
-        F.json_object_keys("value").isNotNull().alias("_object"),
-        F.from_json("value", schemas.INFLUENCE_LINE).alias("_j"),
+        parse_object("value", schemas.INFLUENCE_LINE).alias("_j"),
     )
     elite = F.col("_j.eliteID")
     normal = F.col("_j.normalId")
@@ -52,7 +63,7 @@ def parse_influence_lines(lines: DataFrame) -> DataFrame:
     id_field = F.when(_non_empty(elite), F.lit("eliteID")).when(_non_empty(normal), F.lit("normalId"))
     user_id = F.when(_non_empty(elite), elite).when(_non_empty(normal), normal)
     reason = (
-        F.when(~F.col("_object"), F.lit("not_json_object"))
+        F.when(F.col("_j").isNull(), F.lit("not_json_object"))
         .when(id_field.isNull(), F.lit("missing_id"))
         .when(parse_number(raw).isNull(), F.lit("bad_influence"))
     )

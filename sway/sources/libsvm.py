@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sway.sources.influence_file import DECIMAL_NUMBER
+from sway.sources.influence_file import DECIMAL_NUMBER, parse_number
 
 NUM_FEATURES = 19
 
@@ -41,23 +41,24 @@ def parse_training_lines(lines: DataFrame, num_features: int = NUM_FEATURES) ->
         pairs.alias("_pairs"),
     )
     indices = F.transform("_pairs", lambda p: F.try_element_at(F.split(p, ":"), F.lit(1)).try_cast("int"))
-    values = F.transform("_pairs", lambda p: F.try_element_at(F.split(p, ":"), F.lit(2)).try_cast("double"))
+    values = F.transform("_pairs", lambda p: parse_number(F.try_element_at(F.split(p, ":"), F.lit(2))))
     staged = staged.select(
         "value", "_text", "_label", "_pairs", indices.alias("_idx"), values.alias("_val")
     )
-    pairs_ok = F.forall("_pairs", lambda p: p.rlike(_PAIR))
-    in_range = F.forall("_idx", lambda i: (i >= 1) & (i <= num_features))
+    pairs_ok = F.forall("_pairs", lambda p: p.rlike(_PAIR)) & F.forall("_val", lambda v: v.isNotNull())
+    # An index too large for an integer is null.
+    in_range = F.forall("_idx", lambda i: F.coalesce((i >= 1) & (i <= num_features), F.lit(False)))
     ascending = F.forall(
         F.sequence(F.lit(1), F.greatest(F.size("_idx") - 1, F.lit(1))),
         lambda k: F.coalesce(F.try_element_at("_idx", k) < F.try_element_at("_idx", k + 1), F.lit(True)),
     )
     reason = (
         F.when(F.col("_text") == "", F.lit("blank"))
-        .when(~F.col("_label").rlike(DECIMAL_NUMBER), F.lit("bad_label"))
+        .when(parse_number("_label").isNull(), F.lit("bad_label"))
         .when(~pairs_ok, F.lit("bad_pair"))
         .when(~(in_range & ascending), F.lit("bad_index"))
     )
-    by_index = F.map_from_arrays("_idx", "_val")
+    by_index = F.map_from_arrays(F.when(reason.isNull(), F.col("_idx")), "_val")
     dense = F.transform(
         F.sequence(F.lit(1), F.lit(num_features)),
         lambda i: F.coalesce(F.element_at(by_index, i), F.lit(0.0)),

@@ -18,22 +18,13 @@ from sway.sources.influence_file import parse_influence_lines
 
 def py_trend(r, b, a):
     b32, a32, buf = float(np.float32(b)), float(np.float32(a)), float(np.float32(0.2))
-    if abs(r - b32) < buf:
-        return int(abs(r - a32) < buf)
-    if r < b32:
-        return int(a32 <= r)
-    if r > b32:
-        return int(a32 >= r)
-    return 0
+    level = [abs(x - r) < buf for x in (b32, a32)]
+    return int(level[1] if level[0] else min(b32, a32) <= r <= max(b32, a32))
 
 
 def py_closeness(r, a):
-    diff = float(np.float32(abs(float(np.float32(a)) - r)))
-    if diff < 0.2:
-        return 1.0
-    if diff - 0.2 > 0.5:
-        return 0.0
-    return float(np.float32((0.5 - (diff - 0.2)) / 0.5))
+    gap = float(np.float32(abs(float(np.float32(a)) - r)))
+    return float(np.float32(np.clip((0.7 - gap) / 0.5, 0, 1)))
 
 
 def py_score(t, c):
