@@ -99,7 +99,7 @@ def significance(model: Model, score: float, words: int) -> float:
 def passages(text: str | None, model: Model) -> tuple[list[tuple[int, int, float]], float]:
     """Significant toxic passages of a text as ``start, end, significance`` in characters, and their sum.
 
-    A text without any has the significance of its best segment, or that of a score of 0.
+    A text without any has the significance of its best segment, if it has one, and 0 at most.
     """
     text = (text or "").lower()
     words = WORD.findall(text)
@@ -107,7 +107,7 @@ def passages(text: str | None, model: Model) -> tuple[list[tuple[int, int, float
     rated = [(a, b, significance(model, s, len(words))) for a, b, s in maximal_segments(scores)]
     toxic = [x for x in rated if x[2] > 0]
     if not toxic:
-        return [], max([x[2] for x in rated], default=significance(model, 0.0, len(words)))
+        return [], max([x[2] for x in rated], default=0.0)
     places = [m.span() for m in WORD.finditer(text)]
     return [(places[a][0], places[b - 1][1], s) for a, b, s in toxic], sum(x[2] for x in toxic)
 
