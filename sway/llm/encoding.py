@@ -36,7 +36,8 @@ def encode(text: Column, vocabulary: str) -> Column:
         offsets = np.cumsum([0, *map(len, codes)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(codes), dtype="<i4"))
 
-    return ids(text)
+    # Spark evaluates it once then, however many columns follow from the ids.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: str) -> Column:
