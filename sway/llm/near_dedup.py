@@ -183,7 +183,9 @@ def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     # Every band has an order of its own here, and only texts that aren't linked yet are compared.
     others = pairs(F.xxhash64("node", "band")).join(tried, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
     apart = written(others.where(~F.coalesce(F.col("_a"), "a").eqNullSafe(F.coalesce(F.col("_b"), "b"))).select("a", "b"), "other_pairs")
-    return connected_components(links.union(verified(docs, apart, weights, least)))
+    # The components found so far stand for their links, so only new links are left to follow.
+    known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(verified(docs, apart, weights, least)))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
