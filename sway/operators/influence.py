@@ -27,9 +27,11 @@ from sway.functions.buckets import label5
 from sway.functions.dates import period, period_name
 from sway.functions.profile import cohort as cohort_of
 from sway.operators import cohorts as cohort_ops
-from sway.operators.ratings import period_ratings, rating_context
+from sway.operators.neighbours import elite_year_pairs
+from sway.operators.ratings import delivered_context, period_ratings, rating_context
 from sway.operators.skew import HOT_KEY_ROWS, salted_join
 
+BILLION = 1e9
 SCORE_COLUMNS = ["review_id", "user_id", "stars", "before", "after", "trend", "closeness", "score"]
 DIRECTIONS = ("as_coded", "chronological")
 
@@ -44,31 +46,27 @@ def _before_after(grain: str, direction: str) -> tuple[str, str]:
 
 def score_reviews(usable: DataFrame, grain: str = "year", direction: str = "as_coded",
                   ratings: DataFrame | None = None, rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
-    """Per-review scores: ``review_id, user_id, stars, before, after, trend, closeness, score``.
+    """Per-review scores: the :data:`SCORE_COLUMNS`, ``business_id`` and the review's own period.
 
     ``before`` and ``after`` are the neighbouring means as the rules see them,
     rounded to 32-bit floats.  ``ratings`` defaults to the period ratings of
-    ``usable`` itself; when it carries per-period ``reviews`` counts, periods
-    with more than ``rows_per_task`` reviews are split over several tasks.
+    ``usable`` itself; ratings without ``reviews`` counts are taken as delivered
+    from elsewhere, and may lack a review's own period.  Periods with more than
+    ``rows_per_task`` reviews are split over several tasks.
     """
     p = period_name(grain)
     if ratings is None:
         ratings = period_ratings(usable, grain)
-    context = rating_context(ratings, grain)
+    own = "reviews" in ratings.columns
+    context = rating_context(ratings, grain) if own else delivered_context(usable, ratings, grain)
     before_col, after_col = _before_after(grain, direction)
     reviews = usable.select(
         "review_id", "user_id", "business_id", "stars", period("date", grain).alias(p)
     )
-    counts = ["reviews"] if "reviews" in context.columns else []
-    neighbours = context.select("business_id", p, *counts, F.col(before_col).alias("before"),
+    neighbours = context.select("business_id", p, "reviews", F.col(before_col).alias("before"),
                                 F.col(after_col).alias("after"))
-    if counts:
-        # the ratings know how many reviews each period holds: split the hot ones
-        joined = salted_join(reviews, neighbours, ["business_id", p], "reviews", "review_id",
-                             rows_per_task)
-    else:
-        joined = reviews.join(neighbours, ["business_id", p], "inner")
-    joined = joined.where(F.col("before").isNotNull() & F.col("after").isNotNull())
+    joined = salted_join(reviews, neighbours, ["business_id", p], "reviews", "review_id", rows_per_task).where(
+        F.col("before").isNotNull() & F.col("after").isNotNull())
     trend = scoring.trend("stars", "before", "after")
     closeness = scoring.closeness("stars", "after")
     return joined.select(
@@ -80,18 +78,24 @@ def score_reviews(usable: DataFrame, grain: str = "year", direction: str = "as_c
         trend.alias("trend"),
         closeness.alias("closeness"),
         scoring.review_score(trend, closeness).alias("score"),
+        "business_id",
+        p,
     )
 
 
+def billionths(score_col: str = "score") -> F.Column:
+    """Sum of scores in billionths, which doesn't depend on their order."""
+    return F.sum(F.round(F.col(score_col) * BILLION).cast("long"))
+
+
 def user_influence(scored: DataFrame, score_col: str = "score") -> DataFrame:
     """``user_id, influence, scored_reviews``: mean score per reviewer.
 
     Scores are added up as billionths, so the mean doesn't depend on their order and three scores of 0.7 have
     a mean of exactly 0.7.
     """
-    billionths = F.sum(F.round(F.col(score_col) * 1e9).cast("long"))
     return scored.groupBy("user_id").agg(
-        (billionths / (F.count(score_col) * F.lit(1e9))).alias("influence"),
+        (billionths(score_col) / (F.count(score_col) * F.lit(BILLION))).alias("influence"),
         F.count(F.lit(1)).alias("scored_reviews"),
     )
 
@@ -115,10 +119,11 @@ def cohort_influence(usable: DataFrame, reviewers: DataFrame, cohort: str = "eli
 def cohort_review_scores(usable: DataFrame, reviewers: DataFrame, cohort: str = "elite",
                          grain: str = "year", direction: str = "as_coded",
                          cap: int | None = None, ratings: DataFrame | None = None) -> DataFrame:
-    """The per-review scores behind :func:`cohort_influence`, for audit."""
+    """The per-review scores behind :func:`cohort_influence`, for audit; prolific authors are split over tasks."""
     scored = score_reviews(usable, grain, direction, ratings)
     members = cohort_ops.cohort_members(reviewers, cohort, cap)
-    return scored.join(members, "user_id", "left_semi").select(*SCORE_COLUMNS)
+    written = usable.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"))
+    return salted_join(scored, members, ["user_id"], "reviews", "review_id", counts=written).select(*SCORE_COLUMNS)
 
 
 def cohort_summary(influence: DataFrame, name: str) -> DataFrame:
@@ -176,8 +181,7 @@ def cohort_scores_by_year(usable: DataFrame, reviewers: DataFrame,
     row per year to the join.  Authors without a profile are left out.
     """
     scored = score_reviews(usable, "year", ratings=yearly_ratings)
-    years = usable.select("review_id", F.year("date").cast("int").alias("year"))
-    per_user_year = scored.join(years, "review_id", "inner").groupBy("user_id", "year").agg(
+    per_user_year = scored.groupBy("user_id", "year").agg(
         F.sum("score").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
     profiles = reviewers.select("user_id", cohort_of("elite").alias("cohort"))
@@ -192,25 +196,25 @@ def cohort_scores_by_year(usable: DataFrame, reviewers: DataFrame,
     )
 
 
-def elite_year_effect(usable: DataFrame, reviewers: DataFrame, active: DataFrame,
+def elite_year_effect(usable: DataFrame, reviewers: DataFrame,
                       yearly_ratings: DataFrame | None = None) -> DataFrame:
     """Per elite reviewer: mean yearly score in elite years against other years.
 
-    ``active`` holds the reviews written in one of their author's elite years
-    (see :func:`sway.operators.neighbours.active_elite_reviews`).  Columns:
-    ``user_id, elite_year_reviews, elite_year_score, other_year_reviews,
+    Scores are summed per reviewer and year before they meet the elite years.  Columns: ``user_id, elite_year_reviews, elite_year_score, other_year_reviews,
     other_year_score``; a mean over no reviews is null.
     """
     scored = score_reviews(usable, "year", ratings=yearly_ratings)
-    flagged = scored.join(active.select("review_id", F.lit(True).alias("_active")),
-                          "review_id", "left")
-    in_year = F.coalesce(F.col("_active"), F.lit(False))
+    years = scored.groupBy("user_id", "year").agg(billionths().alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    elite_years = elite_year_pairs(reviewers).select("user_id", F.col("elite_year").cast("int").alias("year"), F.lit(True).alias("_elite"))
+    flagged = years.join(elite_years, ["user_id", "year"], "left")
+
+    def within(flag: F.Column, name: str) -> list[F.Column]:
+        reviews = F.sum(F.when(flag, F.col("_n")).otherwise(0))
+        total = F.sum(F.when(flag, F.col("_sum")))
+        return [reviews.alias(f"{name}_reviews"), F.try_divide(total, reviews * F.lit(BILLION)).alias(f"{name}_score")]
+
     per_user = flagged.groupBy("user_id").agg(
-        F.sum(in_year.cast("long")).alias("elite_year_reviews"),
-        F.avg(F.when(in_year, F.col("score"))).alias("elite_year_score"),
-        F.sum((~in_year).cast("long")).alias("other_year_reviews"),
-        F.avg(F.when(~in_year, F.col("score"))).alias("other_year_score"),
-    )
+        *within(F.col("_elite").isNotNull(), "elite_year"), *within(F.col("_elite").isNull(), "other_year"))
     members = cohort_ops.cohort_members(reviewers, "elite")
     return per_user.join(members, "user_id", "left_semi").select(
         "user_id", "elite_year_reviews", "elite_year_score", "other_year_reviews", "other_year_score"

@@ -89,17 +89,28 @@ def day_neighbour_means(usable: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def neighbour_review_means(usable: DataFrame, k: int = 10,
-                           rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
-    """Per usable review: mean and count of its k earlier and k later neighbours."""
-    means = day_neighbour_means(usable, k)
+def neighbour_review_means(usable: DataFrame, k: int = 10, rows_per_task: int = HOT_KEY_ROWS,
+                           means: DataFrame | None = None) -> DataFrame:
+    """Per usable review: mean and count of its k earlier and k later neighbours.
+
+    ``means`` may hold the table of :func:`day_neighbour_means`, which is read twice.
+    """
+    means = day_neighbour_means(usable, k) if means is None else means
     reviews = usable.select("review_id", *DAY)
-    return salted_join(reviews, means, DAY, "reviews", "review_id", rows_per_task,
-                       counts=day_counts(usable)).select(
+    return salted_join(reviews, means, DAY, "reviews", "review_id", rows_per_task).select(
         "review_id", "business_id", "earlier_mean", "earlier_count", "later_mean", "later_count"
     )
 
 
+def elite_year_pairs(reviewers: DataFrame) -> DataFrame:
+    """``user_id, elite_year``: every four-digit entry of the elite lists, once."""
+    return (
+        reviewers.select("user_id", F.explode("elite").alias("elite_year"))
+        .where(F.col("elite_year").rlike("^[0-9]{4}$"))
+        .distinct()
+    )
+
+
 def active_elite_reviews(usable: DataFrame, reviewers: DataFrame,
                          rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
     """Usable reviews written in a year listed in their author's elite list.
@@ -111,17 +122,12 @@ def active_elite_reviews(usable: DataFrame, reviewers: DataFrame,
     are split over salts like the other review-side joins.
     """
     keys = ["user_id", "elite_year"]
-    elite_years = (
-        reviewers.select("user_id", F.explode("elite").alias("elite_year"))
-        .where(F.col("elite_year").rlike("^[0-9]{4}$"))
-        .distinct()
-    )
     reviews = usable.select(
         "review_id", "user_id", "business_id", "stars", "date",
         F.year("date").cast("int").alias("year"),
     ).withColumn("elite_year", F.date_format("date", "yyyy"))
     counts = reviews.groupBy(*keys).agg(F.count(F.lit(1)).alias("reviews"))
-    pairs = elite_years.join(counts, keys, "inner")
+    pairs = elite_year_pairs(reviewers).join(counts, keys, "inner")
     return salted_join(reviews, pairs, keys, "reviews", "review_id", rows_per_task,
                        counts=counts).select(
         "review_id", "user_id", "business_id", "stars", "date", "year"
@@ -129,12 +135,15 @@ def active_elite_reviews(usable: DataFrame, reviewers: DataFrame,
 
 
 def neighbour_review_hits(usable: DataFrame, reviewers: DataFrame, k: int = 10,
-                          within: float = 0.1, rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
-    """Per active elite review with both sides: ``before, after`` and ``hit``."""
-    means = day_neighbour_means(usable, k)
+                          within: float = 0.1, rows_per_task: int = HOT_KEY_ROWS,
+                          means: DataFrame | None = None) -> DataFrame:
+    """Per active elite review with both sides: ``before, after`` and ``hit``, its business and date.
+
+    ``means`` may hold the table of :func:`day_neighbour_means`, which is read twice.
+    """
+    means = day_neighbour_means(usable, k) if means is None else means
     active = active_elite_reviews(usable, reviewers, rows_per_task)
-    joined = salted_join(active, means, DAY, "reviews", "review_id", rows_per_task,
-                         counts=day_counts(usable)).where(
+    joined = salted_join(active, means, DAY, "reviews", "review_id", rows_per_task).where(
         (F.col("earlier_count") > 0) & (F.col("later_count") > 0)
     )
     return joined.select(
@@ -144,6 +153,7 @@ def neighbour_review_hits(usable: DataFrame, reviewers: DataFrame, k: int = 10,
         F.col("earlier_mean").alias("before"),
         F.col("later_mean").alias("after"),
         neighbour_hit("stars", "earlier_mean", "later_mean", within).alias("hit"),
+        *DAY,
     )
 
 

@@ -78,6 +78,18 @@ def period_lookup(reviews: DataFrame, ratings: DataFrame, grain: str, offset: in
     return reviews.join(shifted, [BUSINESS, p], "left")
 
 
+def delivered_context(usable: DataFrame, ratings: DataFrame, grain: str) -> DataFrame:
+    """:func:`rating_context` from ratings that don't come from the reviews themselves.
+
+    ``ratings`` (``business_id, <period>, rating``) may lack the periods that hold reviews: each period of
+    ``usable`` gets its neighbours' ratings all the same.  A period delivered more than once has its mean.
+    """
+    p = period_name(grain)
+    once = ratings.groupBy(BUSINESS, p).agg(F.avg("rating").alias("rating"))
+    periods = usable.groupBy(BUSINESS, period("date", grain).alias(p)).agg(F.count(F.lit(1)).alias("reviews"))
+    return period_lookup(period_lookup(periods, once, grain, -1, "prev_rating"), once, grain, 1, "next_rating")
+
+
 def review_rating_context(usable: DataFrame, rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
     """Per usable review: the business's ratings in the adjacent years and months.
 

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sway.operators import features, labels, ratings, reviews
+from sway.operators import comparisons, features, labels, ratings, reviews
 from sway.plans.workspace import Workspace
 from sway.sources import handoff, influence_file, libsvm
 
@@ -53,6 +53,15 @@ def influence_quantiles(spark: SparkSession, base_dir: str, out_dir: str | None
     return labels.influence_quantiles(_loaded(ws))
 
 
+def influence_feature_correlation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which profile features go with delivered influence, per id field, before any model is fitted."""
+    ws = Workspace(spark, base_dir, "influence_feature_correlation", out_dir)
+    columns = features.base19_columns()
+    profiles = _loaded(ws).where("influence != -1").join(ws.inputs.reviewers(), "user_id")
+    return comparisons.feature_correlations(
+        profiles.select("id_field", "influence", *[columns[f].alias(f) for f in features.BASE19]), features.BASE19)
+
+
 def feature_set(spark: SparkSession, base_dir: str, preset: str, out_dir: str | None = None) -> DataFrame:
     """Build one feature preset, write it and its LIBSVM training file.
 

@@ -11,13 +11,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sway.operators import comparisons, ratings, reviews
 from sway.operators import influence as inf
-from sway.operators import ratings, reviews
 from sway.operators.cohorts import NORMAL_COHORT_CAP
 from sway.operators.neighbours import active_elite_reviews
 from sway.plans.workspace import Workspace
-from sway.sources.influence_file import load_influence
+from sway.sources.handoff import read_ratings_handoff
+from sway.sources.influence_file import load_influence, write_influence_json
 
 log = logging.getLogger(__name__)
 
@@ -180,7 +182,7 @@ def elite_year_effect(spark: SparkSession, base_dir: str, out_dir: str | None =
     ws = Workspace(spark, base_dir, "elite_year_effect", out_dir)
     usable, yearly = _stage_inputs(ws, "year")
     users = ws.inputs.reviewers()
-    return inf.elite_year_effect(usable, users, active_elite_reviews(usable, users), yearly)
+    return inf.elite_year_effect(usable, users, yearly)
 
 
 def influence_score_calibration(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -210,3 +212,62 @@ def business_influence_exposure(spark: SparkSession, base_dir: str, out_dir: str
     elite = ws.table("elite_influence",
                      inf.cohort_influence(usable, reviewers, "elite", "year", ratings=yearly))
     return inf.business_influence_exposure(usable, reviewers, elite)
+
+
+# Grain of the cohort comparison: period and direction.
+GRAINS = {
+    "yearly": ("year", "chronological"),
+    "monthly_as_coded": ("month", "as_coded"),
+    "monthly_chronological": ("month", "chronological"),
+}
+
+
+def full_cohort_comparison(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Elite against never-elite influence over every reviewer, yearly and monthly, without a cohort cap.
+
+    Writes the influence of every reviewer, keyed by ``user_id`` and ``grain``.
+    """
+    ws = Workspace(spark, base_dir, "full_cohort_comparison", out_dir)
+    usable = ws.table("usable_reviews", reviews.usable_reviews(ws.inputs.reviews()))
+    means = {grain: ws.table(f"{grain}_ratings", ratings.period_ratings(usable, grain)) for grain in ("year", "month")}
+    every = None
+    for name, (grain, direction) in GRAINS.items():
+        part = inf.user_influence(inf.score_reviews(usable, grain, direction, means[grain])).withColumn("grain", F.lit(name))
+        every = part if every is None else every.unionByName(part)
+    known = ws.table("influence", comparisons.with_cohort(every, ws.inputs.reviewers()))
+    return comparisons.cohort_grains(known, list(GRAINS))
+
+
+def influence_persistence(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether influence in one year carries over to the next, per cohort; predicting it from a profile presumes so."""
+    ws = Workspace(spark, base_dir, "influence_persistence", out_dir)
+    usable, yearly = _stage_inputs(ws, "year")
+    return comparisons.influence_persistence(inf.score_reviews(usable, ratings=yearly), ws.inputs.reviewers())
+
+
+def influence_against_peers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether businesses follow a reviewer more than the others who rated them in the same year."""
+    ws = Workspace(spark, base_dir, "influence_against_peers", out_dir)
+    usable, yearly = _stage_inputs(ws, "year")
+    scored = ws.table("review_scores", inf.score_reviews(usable, ratings=yearly))
+    return comparisons.influence_against_peers(scored, ws.inputs.reviewers())
+
+
+def rating_path_around_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far a business's rating lies from a review in the twelve months before and after it, per cohort."""
+    ws = Workspace(spark, base_dir, "rating_path_around_reviews", out_dir)
+    usable, monthly = _stage_inputs(ws, "month")
+    return comparisons.rating_path(usable, monthly, ws.inputs.reviewers())
+
+
+def influence_from_delivered_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Elite yearly influence against a delivered ratings file, ``yearly_ratings.txt`` in the folder of the exports.
+
+    Reviews are scored whether or not the file has a rating for their own year.  Writes the influence hand-off file.
+    """
+    ws = Workspace(spark, base_dir, "influence_from_delivered_ratings", out_dir)
+    usable = ws.table("usable_reviews", reviews.usable_reviews(ws.inputs.reviews()))
+    delivered = read_ratings_handoff(spark, ws.inputs.path("yearly_ratings", "txt"), "year")
+    result = ws.table("influence", inf.cohort_influence(usable, ws.inputs.reviewers(), "elite", "year", ratings=delivered))
+    write_influence_json(result, ws.path("influence_lines.txt"))
+    return result

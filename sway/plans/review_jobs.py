@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sway.operators import cohorts, ratings, reviews
-from sway.operators.lines import line_count
+from sway.operators.lines import checkin_hours, line_count, parse_checkins
 from sway.plans.workspace import Workspace
 
 
@@ -92,6 +92,17 @@ def checkin_line_count(spark: SparkSession, base_dir: str, out_dir: str | None =
     return line_count(ws.inputs.lines("checkin_lines"))
 
 
+def business_checkin_hours(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each business is visited: check-ins per weekday and hour.
+
+    Repeated lines count once.  Writes the lines that are no check-ins as a quarantine table.
+    """
+    ws = Workspace(spark, base_dir, "business_checkin_hours", out_dir)
+    parsed = parse_checkins(ws.inputs.lines("checkin_lines"))
+    ws.table("quarantine", parsed.where(F.col("business_id").isNull()).select("value"))
+    return checkin_hours(parsed)
+
+
 def business_rating_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per business and year: yearly mean, previous year's mean and the drift between them."""
     ws = Workspace(spark, base_dir, "business_rating_drift", out_dir)

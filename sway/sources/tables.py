@@ -1,7 +1,7 @@
 """Scans of the review site's exports with declared schemas.
 
-The exports arrive as Parquet tables (one folder or file per table) or as
-JSON lines.  Reading with a declared schema skips inference, keeps column
+The exports arrive as Parquet tables (one folder or file per table), as
+JSON lines or, for the raw line files, as text.  Reading with a declared schema skips inference, keeps column
 types stable between deliveries and lets Parquet prune columns and push
 filters into the scan.
 """
@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sway import schemas
+from sway.sources.influence_file import parse_object
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Path of table ``name`` inside a folder of ``<name>.parquet`` tables."""
-    return os.path.join(base_dir, f"{name}.parquet")
+def table_path(base_dir: str, name: str, extension: str = "parquet") -> str:
+    """Path of table ``name`` inside a folder of exports."""
+    return os.path.join(base_dir, f"{name}.{extension}")
 
 
 def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
@@ -33,6 +36,11 @@ def read_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return read_table(spark, path, schema, fmt="json")
 
 
+def read_objects(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a JSON-lines export; lines that aren't exactly one JSON object, such as trailers, are skipped."""
+    return spark.read.text(path).select(parse_object("value", schema).alias("_row")).where(F.col("_row").isNotNull()).select("_row.*")
+
+
 def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The review export, typed by :data:`sway.schemas.REVIEWS`."""
     return read_table(spark, path, schemas.REVIEWS, fmt)
@@ -51,21 +59,30 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
 
 
 class TableFolder:
-    """A folder holding the five exports as ``<name>.parquet`` tables."""
+    """A folder holding the exports as ``<name>.parquet``, else as ``<name>.json`` or, for lines, ``<name>.txt``."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
 
-    def path(self, name: str) -> str:
-        return table_path(self.base_dir, name)
+    def path(self, name: str, extension: str = "parquet") -> str:
+        return table_path(self.base_dir, name, extension)
+
+    def _read(self, name: str, schema, other) -> DataFrame:
+        """Table ``name``, or what ``other`` reads if the folder has no Parquet table of that name."""
+        try:
+            return read_table(self.spark, self.path(name), schema)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return other()
 
     def reviews(self) -> DataFrame:
-        return read_reviews(self.spark, self.path("reviews"))
+        return self._read("reviews", schemas.REVIEWS, lambda: read_objects(self.spark, self.path("reviews", "json"), schemas.REVIEWS))
 
     def reviewers(self) -> DataFrame:
-        return read_reviewers(self.spark, self.path("reviewers"))
+        return self._read("reviewers", schemas.REVIEWERS, lambda: read_objects(self.spark, self.path("reviewers", "json"), schemas.REVIEWERS))
 
     def lines(self, name: str) -> DataFrame:
         """``checkin_lines``, ``influence_lines`` or ``training_lines``."""
-        return read_lines(self.spark, self.path(name), fmt="parquet")
+        return self._read(name, schemas.LINES, lambda: read_lines(self.spark, self.path(name, "txt")))
