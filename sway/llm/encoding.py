@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from sway.llm.bpe import encoder
 
-# Characters of text that one call of the encoder works on.
-SLICE_CHARACTERS = 8_000_000
+# Characters of text that numpy works on at once; fewer save memory and take no longer.
+SLICE_CHARACTERS = 1_000_000
 
 
 def slices(texts: pa.Array) -> Iterator[list[str | None]]:
