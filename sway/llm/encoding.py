@@ -24,7 +24,8 @@ def slices(texts: pa.Array) -> Iterator[list[str | None]]:
         if size > SLICE_CHARACTERS:
             yield part
             part, size = [], 0
-    yield part
+    if part:
+        yield part
 
 
 def encode(text: Column, vocabulary: str) -> Column:

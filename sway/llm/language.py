@@ -37,7 +37,7 @@ def trigram_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
     """Text number, bin and count of every text's letter trigrams; word edges count as a letter."""
     joined = "".join([f" {t.lower()} " if t else "  " for t in texts])
     codes = letters()[np.frombuffer(joined.encode("utf-32-le", "replace"), dtype=np.uint32)]
-    lengths = np.array([len(t.lower()) + 2 if t else 2 for t in texts])
+    lengths = np.array([len(t.lower()) + 2 if t else 2 for t in texts], dtype=np.int64)
     owner = np.repeat(np.arange(len(texts)), lengths)[1:-1]
     inner = np.flatnonzero(codes[1:-1])
     mixed = (codes[inner] * np.uint32(0x9E3779B1)) ^ (codes[inner + 1] * np.uint32(0x85EBCA6B)) ^ (codes[inner + 2] * np.uint32(0xC2B2AE35))
