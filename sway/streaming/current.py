@@ -1,16 +1,14 @@
 """The review table as an upsert by ``review_id``.
 
-Arriving review rows pass through :func:`newer_versions`, which keeps the
-newest ``ingested_at`` of every review in checkpointed state and lets a row
-through only when it is newer than every earlier version.  The survivors
-are appended by the file sink, whose commit log makes each micro-batch land
-exactly once.  The version table therefore only ever grows by newer
-versions, and :func:`current_reviews` reads, per ``review_id``, the newest
-one: an older version can never overwrite a newer one, whatever the batch
-sizes, order, re-deliveries or restarts.
-
-:func:`compact` folds the version table into a snapshot for readers that
-want one file set per review.
+Every delivered row is appended to a version table by the file sink, whose
+commit log makes each micro-batch land exactly once.  :func:`current_reviews`
+reads, per ``review_id``, the newest version: an older one can never overwrite
+it, whatever the batch sizes, order, re-deliveries or restarts.  The stream
+itself keeps no state, so a batch costs what it holds, however long the history.
+
+:func:`compact` folds the version table into a snapshot with one row per
+review, for readers that come often; :func:`upsert_batch` merges later versions
+into a snapshot.
 """
 
 from __future__ import annotations
@@ -20,19 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sway import schemas
 from sway.operators.reviews import latest_versions
-from sway.streaming.changes import ROCKSDB_PROVIDER, newer_versions
 from sway.streaming.ratings import read_review_stream
 
 
 def start_upsert_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                        fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                        rocksdb: bool = False) -> StreamingQuery:
+                        fmt: str = "parquet", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start merging the reviews arriving in ``source`` into the table at ``table_dir``."""
-    if rocksdb:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    stream = read_review_stream(spark, source, fmt, max_files_per_trigger)
     return (
-        newer_versions(stream)
+        read_review_stream(spark, source, fmt, max_files_per_trigger)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", table_dir)

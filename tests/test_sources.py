@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sway.operators.lines import checkin_hours, parse_checkins
 from sway.operators.features import BASE19
 from sway.plans import feature_jobs, review_jobs
 from sway.sources import handoff, influence_file, libsvm
@@ -112,3 +113,13 @@ def test_validation_partitions_distinct_rows(spark, odd, scratch):
     assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {
         "superseded", "missing_user", "missing_business", "missing_stars", "bad_date"}
     assert quarantine.where(F.col("reason") == "superseded").count() > 0
+
+
+def test_checkin_entries_that_name_no_hour_or_count_are_skipped(spark):
+    # made-up lines: a repeat, a second line of b1, odd entries, and lines that are no check-ins
+    lines = ['{"business_id":"b1","time":{"Fri-19":2,"Fri-24":1,"Day-3":1,"Mon-0":"4","Tue-5":1.5,"Wed-6":0,"Sun-23":-1}}'] * 2 + [
+        ' {"business_id":"b1","time":{"Fri-19":3}} ', '{"business_id":7,"time":{"Fri-1":1}}', '{"business_id":"","time":{"Fri-1":1}}',
+        '{"business_id":"b2","time":5}', '{"business_id":"b2","time":{"Fri-1":1}', '{"business_id":"b3","time":{"Fri-1":1}} x', "", "  ", None]
+    parsed = parse_checkins(spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert [tuple(r) for r in checkin_hours(parsed).collect()] == [("b1", "Fri", 19, 5)]
+    assert parsed.where("business_id IS NULL").count() == 7

@@ -140,3 +140,12 @@ def test_period_lookup_respects_gaps(spark, usable):
     assert got["r03"] == 2.5          # 2014 of b1
     assert got["r09"] is None         # b2 has no 2014: a gap, not the 2013 mean
     assert got["r08"] is None
+
+
+def test_delivered_ratings_need_no_row_for_a_reviews_own_year(spark):
+    usable = reviews.usable_reviews(reviews_df(spark))
+    # b1 has no rating for 2015, the year of the scored reviews, and 2014 comes twice
+    delivered = spark.createDataFrame([("b1", 2014, 2.0), ("b1", 2014, 3.0), ("b1", 2016, 4.5)],
+                                      "business_id string, year int, rating double")
+    scored = {r.review_id: (r.before, r.after) for r in influence.score_reviews(usable, "year", ratings=delivered).collect()}
+    assert scored == {r: (2.5, 4.5) for r in ("r03", "r04", "r05")}
