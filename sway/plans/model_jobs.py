@@ -58,11 +58,12 @@ def training_rows(ws: Workspace) -> DataFrame:
 
 
 def class_rows(rows: DataFrame, classes: int = 5) -> DataFrame:
-    """Rows labelled with the influence class; labels above 1 are dropped."""
+    """Rows labelled with the influence class; labels above 1 are dropped.
+
+    Files are split before this step, so that every job on a file holds out the same lines.
+    """
     edges = buckets.LABEL5_EDGES if classes == 5 else buckets.LABEL8_EDGES
-    return rows.select(
-        buckets.class_label("label", edges).cast("double").alias("label"), "features"
-    ).where(F.col("label").isNotNull())
+    return rows.withColumn("label", buckets.class_label("label", edges).cast("double")).where(F.col("label").isNotNull())
 
 
 def _split_vectors(rows: DataFrame, key=SPLIT_KEY) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +96,7 @@ def training_holdout_split(spark: SparkSession, base_dir: str, out_dir: str | No
 def _holdout(spark, base_dir, out_dir, job):
     """The five-class split, written once so that every optimizer pass reads a table."""
     ws = Workspace(spark, base_dir, job, out_dir)
-    parts = ws.table("split", assign_parts(class_rows(training_rows(ws), 5), key_cols=SPLIT_KEY))
+    parts = ws.table("split", class_rows(assign_parts(training_rows(ws), key_cols=SPLIT_KEY), 5))
     train = libsvm.with_vector(parts.where(F.col("part") == "train").drop("part"))
     test = libsvm.with_vector(parts.where(F.col("part") == "test").drop("part"))
     return ws, (train.persist(StorageLevel.MEMORY_AND_DISK), test)
@@ -147,7 +148,7 @@ def one_vs_rest_holdout(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def _sweep(spark, base_dir, out_dir, job, classes, configs) -> DataFrame:
     ws = Workspace(spark, base_dir, job, out_dir)
-    train, test = _split_vectors(class_rows(training_rows(ws), classes))
+    train, test = (libsvm.with_vector(class_rows(part, classes)) for part in train_test_split(training_rows(ws), key_cols=SPLIT_KEY))
     report = clf.compare(spark, train, test, configs)
     append_report(spark, report, job)
     return report
