@@ -12,18 +12,19 @@ documents calibrate to a probability.
 from __future__ import annotations
 
 import re
-import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sway.llm.encoding import slices
 from sway.llm.folds import held_out
+from sway.llm.shingles import SHINGLE_WORDS, running
 from sway.llm.storage import written
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -34,8 +35,6 @@ TRAINING_DOCUMENTS = 50_000
 # Words of the model, at most, and the standard errors by which a word's log-odds must exceed 0.
 MODEL_WORDS, LEAST_Z = 100_000, 5.0
 PRIOR_WORDS = 10_000.0
-# Bits in which a word's neighbours are told apart.
-NEIGHBOURS = 62
 EULER = 0.5772156649
 
 
@@ -112,47 +111,53 @@ def passages(text: str | None, model: Model) -> tuple[list[tuple[int, int, float
     return [(places[a][0], places[b - 1][1], s) for a, b, s in toxic], sum(x[2] for x in toxic)
 
 
+def digest(text: str) -> int:
+    """64-bit hash of a text."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest())
+
+
 def word_scores(sample: DataFrame) -> Model:
     """Log-odds of all terms of ``sample`` (``text, toxic``); those clearly toxic become the model's words.
 
-    A passage that many toxic documents copy would make all its words look toxic.  So toxic use counts once for each
-    word that a term follows, as far as :data:`NEIGHBOURS` bits can tell these apart.
+    A passage that many documents copy would make all its words look typical of their class.  So equal surroundings
+    count once in each class: a word's uses are the different shingles that begin with it, or those that end with it if
+    these are fewer.  Either way, a copied passage adds one use of each of its words, from its first to its last.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: tuple[Counter[str], Counter[str]] = Counter(), Counter()
-        follows: defaultdict[str, int] = defaultdict(int)
+    # Edges are told apart by text, so that a word that begins or ends many texts keeps its uses.
+    edge = [""] * (SHINGLE_WORDS - 1)
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = iter(batch.column("toxic").to_pylist())
             for part in slices(batch.column("text")):
-                for text in part:
-                    words, toxic = WORD.findall((text or "").lower()), next(labels)
-                    totals[toxic].update(words)
-                    if toxic:
-                        for word, last in zip(words, ["", *words]):
-                            follows[word] |= 1 << zlib.crc32(last.encode()) % NEIGHBOURS
-        by_term: tuple[Counter[str], Counter[str]] = Counter(), Counter()
-        for words, of_terms in zip(totals, by_term):
-            for word, n in words.items():
-                for term in terms(word):
-                    of_terms[term] += n
-        after: Counter[str] = Counter()
-        for word, bits in follows.items():
-            for term in terms(word):
-                after[term] |= bits
-        names = [*(by_term[0].keys() | by_term[1].keys())]
-        columns = [pa.array([c[n] for n in names], pa.int64()) for c in (*by_term, after)]
-        yield pa.record_batch([pa.array(names, pa.string()), *columns], ["term", "clean", "toxic", "after"])
-
-    counts = written(sample.mapInArrow(count, "term string, clean long, toxic long, after long").groupBy("term").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("after")).alias("after")), "word_counts")
+                texts = [[*edge, *WORD.findall((text or "").lower()), *edge] for text in part]
+                lengths = [len(words) for words in texts]
+                names = pa.array([word for words in texts for word in words], pa.string()).dictionary_encode()
+                known = np.array([digest(word) for word in names.dictionary.to_pylist()], np.uint64)[names.indices.to_numpy()]
+                blank = known == np.uint64(digest(""))
+                hashes = np.where(blank, np.repeat(np.array([digest(text or "") for text in part], np.uint64), lengths), known)
+                toxic = np.repeat([next(labels) for _ in part], lengths)
+                last = len(edge)
+                kept = np.flatnonzero(~blank[:-last] | ~blank[last:])
+                # The lowest bit holds the class, which keeps the rows small.
+                shingle = running(np.zeros(len(hashes), np.int64), hashes)[0][kept].astype(np.int64) & ~1 | toxic[kept]
+                first, final = (names.take(pa.array(at)).dictionary_decode() for at in (kept, kept + last))
+                yield pa.record_batch([pa.array(shingle), pc.binary_join_element_wise(first, final, " ")], ["shingle", "ends"])
+
+    different = sample.mapInArrow(uses, "shingle long, ends string").distinct()
+    one = lambda place, begins: F.struct(F.substring_index("ends", " ", place).alias("word"), F.lit(begins).alias("begins"), F.lit(1 - begins).alias("ends"))
+    used = different.select(F.col("shingle").bitwiseAND(1).alias("toxic"), F.inline(F.array(one(1, 1), one(-1, 0)))).where("word != ''").groupBy("word", "toxic").agg(
+        F.least(F.sum("begins"), F.sum("ends")).alias("n"))
+    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("-"))) for n in STEMS]
+    of_class = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
+    counts = written(used.select(F.explode(F.array_compact(F.array("word", *stems))).alias("term"), "toxic", "n").groupBy("term").agg(
+        of_class(0).alias("clean"), of_class(1).alias("toxic")), "word_counts")
     whole = F.when(~F.col("term").endswith("-"), 1).otherwise(0)
     sums = counts.agg(F.sum(whole * F.col("clean")), F.sum(whole * F.col("toxic"))).first()
     clean, toxic = (float(x or 0) + 1 for x in sums)
     prior = PRIOR_WORDS * (F.col("clean") + F.col("toxic")) / (clean + toxic)
-    # Distinct neighbours by how many bits they leave unset.
-    neighbours = -NEIGHBOURS * F.log(F.greatest(1 - F.col("after") / NEIGHBOURS, F.lit(1 / NEIGHBOURS)))
-    bad, good = F.least(F.col("toxic"), neighbours) + prior, F.col("clean") + prior
+    bad, good = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(bad / (toxic + PRIOR_WORDS - bad)) - F.log(good / (clean + PRIOR_WORDS - good))
     rated = counts.select("term", "clean", "toxic", odds.alias("score"), (odds / F.sqrt(1 / bad + 1 / good)).alias("z"))
     known = rated.where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "term").limit(MODEL_WORDS).collect()
