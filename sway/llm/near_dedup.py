@@ -11,8 +11,8 @@ In each bucket of candidates, all are compared with one: the document that
 shares most buckets with others.  That is the original of a family of edited
 copies rather than one of the copies, which differ more from each other.
 Buckets of any size therefore give no more pairs than they have members.
-Members that turn out to differ from theirs are compared with other members
-of their buckets, one for each band.
+Members that turn out to differ from theirs are compared with more and more
+members of their buckets, until they are linked or have met all of them.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ BANDS, ROWS = 16, 5
 # Shingles are counted in this many bins; those in fewer documents than this share all count as equally rare.
 BINS, RARE = 1 << 18, 0.01
 DRAWS = 1 << 16
+# In each round, members that aren't linked yet meet this many times as many others of their bucket.
+GROWTH = 8
 
 
 def node(text: Column) -> Column:
@@ -144,8 +146,8 @@ def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return keyed.join(chosen, ["node", "_id"]).groupBy("node").agg(F.first("text").alias("text"))
 
 
-def verified(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose texts have a similarity of ``least`` or more."""
+def verified(texts: DataFrame, pairs: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose ``texts`` (``node``, ``text``) have a similarity of ``least`` or more."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,8 +156,6 @@ def verified(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, least: floa
                 found = similarity(part.column("text_a").to_pylist(), part.column("text_b").to_pylist(), weights)
                 yield part.select(["a", "b"]).filter(pa.array(found >= least))
 
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = written(texts_of(docs, nodes), "candidate_texts")
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
@@ -169,23 +169,41 @@ def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     shared = written(salted_join(members, sizes, ["band", "key"], "size", "node"), "shared_buckets")
     degrees = shared.groupBy("node").agg(F.sum("size").alias("degree"))
     ranked = shared.join(degrees, "node")
-
-    def pairs(order: Column) -> DataFrame:
-        """Every member with the first of its bucket."""
-        first = ranked.groupBy("band", "key").agg(F.max_by("node", order).alias("b"), F.first("size").alias("size"))
-        met = salted_join(ranked.select("node", "band", "key"), first, ["band", "key"], "size", "node")
-        return met.where("node != b").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-
-    tried = written(pairs(F.struct("degree", "node")), "pairs")
-    links = written(verified(docs, tried, weights, least), "links")
-    found = written(connected_components(links), "components")
-    of = lambda name: found.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
-    # Every band has an order of its own here, and only texts that aren't linked yet are compared.
-    others = pairs(F.xxhash64("node", "band")).join(tried, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
-    apart = written(others.where(~F.coalesce(F.col("_a"), "a").eqNullSafe(F.coalesce(F.col("_b"), "b"))).select("a", "b"), "other_pairs")
-    # The components found so far stand for their links, so only new links are left to follow.
-    known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(known.union(verified(docs, apart, weights, least)))
+    order = F.struct("degree", "node")
+    pair = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+    first = ranked.groupBy("band", "key").agg(F.max_by("node", order).alias("b"), F.first("size").alias("size"))
+    met = salted_join(shared.select(F.col("node").alias("a"), "band", "key"), first, ["band", "key"], "size", "a")
+    tried = written(met.where("a != b").select(*pair).distinct(), "pairs")
+    texts = written(texts_of(docs, tried.select(F.col("a").alias("node")).union(tried.select("b")).distinct()), "candidate_texts")
+    found = written(connected_components(verified(texts, tried, weights, least)), "components")
+
+    def placed(members: DataFrame) -> DataFrame:
+        """``members`` with their components so far."""
+        return members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    # Buckets of several components.  Of two members that aren't linked, one at least is apart from the bucket's first.
+    split = placed(ranked).groupBy("band", "key").agg(
+        F.max_by("component", order).alias("main"), F.min("component").alias("_low"), F.max("component").alias("_high"), F.first("size").alias("size"))
+    split = written(split.where("_low != _high").select("band", "key", "main", "size"), "split_buckets")
+    # A member is met in the round in which the growing share of its bucket reaches its hash.
+    share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    turn = F.greatest(F.lit(0), F.coalesce(F.floor(F.log(share * F.col("size")) / F.log(F.lit(float(GROWTH)))), F.lit(-1)) + 1)
+    left = salted_join(placed(shared.drop("size")), split, ["band", "key"], "size", "node")
+    left = written(left.select("node", "band", "key", turn.alias("turn"), (F.col("component") != F.col("main")).alias("apart")), "unlinked")
+    for now in range((left.agg(F.max("turn")).first()[0] or 0) + 1):
+        members = placed(left)
+        others = members.where(F.col("turn") == now).select("band", "key", F.col("node").alias("b"), F.col("component").alias("_b"))
+        apart = members.where("apart").select("band", "key", F.col("node").alias("a"), F.col("component").alias("_a"))
+        met = salted_join(apart, others, ["band", "key"], "size", "a", counts=split).where("_a != _b")
+        pairs = written(met.select(*pair).distinct().join(tried, ["a", "b"], "left_anti"), "more_pairs")
+        links = written(verified(texts, pairs, weights, least), "more_links")
+        tried = tried.union(pairs)
+        if not links.isEmpty():
+            # The components found so far stand for their links, so only new links are left to follow.
+            known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            found = written(connected_components(known.union(links)), "components")
+    return found
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
