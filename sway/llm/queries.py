@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sway.llm import encoding, exact_dedup, inner_products, language, near_dedup, packing, paragraphs, secrets, toxicity, warc
+from sway.llm import encoding, exact_dedup, inner_products, jaccard_join, language, near_dedup, packing, paragraphs, secrets, toxicity, warc
 from sway.llm.storage import default_vocabulary, read_table
 from sway.session import run_dir
 
@@ -62,3 +62,8 @@ def copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of near-duplicates among all ``documents``."""
     return near_dedup.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of ``documents`` that share nine tenths of their shingles of three words."""
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
