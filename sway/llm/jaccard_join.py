@@ -5,6 +5,8 @@ regions in which a partner could live.  Only residents are compared with residen
 
 * The first pivots are single shingles.  Two linked documents differ in few shingles, so that they share one among their first
   ones in any order of all shingles; rare ones come first here.  A document lives with the most shared of its first shingles.
+* Each document has a sketch: for each of many buckets of shingles, whether it holds an odd number of them.  Two sketches differ
+  in no more places than the documents differ in shingles.  Whoever is too far from all others of a region leaves it.
 * A region with more residents than a task should hold gets documents as pivots.  Each resident moves to its nearest pivot, and
   by the triangle inequality it needs to visit another only if that is farther by no more than twice the distance of a link.
   Regions are parted again until they are small.  If distances are too alike to part one, it is dealt out in blocks, each of
@@ -37,6 +39,8 @@ PERCENT = 90
 HASH_BITS, SLICE_TEXTS = 52, 1 << 12
 # Shingles are counted in this many bins, which order them by how rare they are.
 BINS = 1 << 18
+# Buckets of the shortest sketches; longer documents have more, at least one for every two shingles.
+SKETCH_BITS = 1 << 9
 # What a region's residents may weigh in a task: their shingles, and as much again as this many for each document.
 REGION_WEIGHT, DOCUMENT_WEIGHT = 1 << 20, 500
 # Pivots that part a region at once, and rounds of parting before a region is dealt out in blocks.
@@ -63,7 +67,8 @@ def shingle_sets(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     owner = owner[filled].astype(np.int64)
     total, whole = running(owner, words, SHINGLE_WORDS)
     kept = whole | np.concatenate([[True], owner[1:] != owner[:-1]])
-    keys = np.unique((owner[kept].astype(np.uint64) << np.uint64(HASH_BITS)) | (total[kept] >> np.uint64(64 - HASH_BITS)))
+    keys = np.sort((owner[kept].astype(np.uint64) << np.uint64(HASH_BITS)) | (total[kept] >> np.uint64(64 - HASH_BITS)))
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
     return (keys >> np.uint64(HASH_BITS)).astype(np.int64), keys & np.uint64((1 << HASH_BITS) - 1)
 
 
@@ -92,7 +97,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
 
 
 def signed(docs: DataFrame, percent: int) -> DataFrame:
-    """``doc_id``, ``key`` of the text, ``node`` (key of the set of shingles), ``size`` and ``first`` shingles of every document.
+    """``doc_id``, ``key`` of the text, ``node`` (key of the set of shingles), ``size`` ``first`` shingles and ``sketch`` of every document.
 
     Of two linked documents each has at most ``(100 - percent) %`` of its shingles to itself, so that their first ones meet.
     """
@@ -111,15 +116,21 @@ def signed(docs: DataFrame, percent: int) -> DataFrame:
                 order = np.argsort((owner.astype(np.uint64) << np.uint64(52)) | (level << np.uint64(40)) | (hashes >> np.uint64(12)), kind="stable")
                 kept = np.arange(len(owner)) - ends[owner] <= size[owner] * (100 - percent) // 100
                 first = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)])[ends], pa.int32()), hashes[order][kept].astype(np.int64))
-                yield pa.record_batch([*(c.slice(at, len(part)) for c in batch.columns[:2]), pa.array([x.tobytes() for x in node], pa.binary()), pa.array(size), first], ["doc_id", "key", "node", "size", "first"])
+                bits = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(size, 2) / 2)).astype(np.int64))
+                at_bit = np.concatenate([[0], np.cumsum(bits)])
+                odd = np.bincount(at_bit[owner] + (hashes.astype(np.int64) & bits[owner] - 1), minlength=at_bit[-1]) & 1
+                packed = np.packbits(odd.astype(bool)).tobytes()
+                sketch = [packed[a // 8:b // 8] for a, b in zip(at_bit, at_bit[1:])]
+                keys = pa.array([x.tobytes() for x in node], pa.binary()), pa.array(sketch, pa.binary())
+                yield pa.record_batch([*(c.slice(at, len(part)) for c in batch.columns[:2]), keys[0], pa.array(size), first, keys[1]], ["doc_id", "key", "node", "size", "first", "sketch"])
                 at += len(part)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_key(F.col("text")).alias("key"), "text").mapInArrow(sign, f"doc_id {kind}, key binary, node binary, size long, first array<long>")
+    return docs.select("doc_id", text_key(F.col("text")).alias("key"), "text").mapInArrow(sign, f"doc_id {kind}, key binary, node binary, size long, first array<long>, sketch binary")
 
 
 def shingle_regions(nodes: DataFrame, percent: int) -> DataFrame:
-    """``region, resident, id, weight``: where each of ``nodes`` (``id, size, first``) lives, and which regions it visits."""
+    """``region, resident, id``: where each of ``nodes`` (``id, size, first``) lives, and which regions it visits."""
     members = nodes.select("id", "size", F.posexplode("first").alias("place", "shingle"))
     # The first shingle that two linked documents share follows others that only one of them has.
     own, other = 100, percent
@@ -132,9 +143,32 @@ def shingle_regions(nodes: DataFrame, percent: int) -> DataFrame:
     present = members.select("shingle", F.col("home").alias("_home")).distinct()
     # Of two documents that live apart, one visits the other.
     visits = members.join(present, "shingle").where("home < _home")
-    weight = (F.col("size") + DOCUMENT_WEIGHT).alias("weight")
-    return members.select(F.col("home.shingle").alias("region"), F.lit(True).alias("resident"), "id", weight).union(
-        visits.select("_home.shingle", F.lit(False), "id", weight)).distinct()
+    return members.select(F.col("home.shingle").alias("region"), F.lit(True).alias("resident"), "id").union(
+        visits.select("_home.shingle", F.lit(False), "id")).distinct()
+
+
+def stay(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Those rows of each region's part whose sketch and size allow a link between a resident and another document."""
+    for group in region_parts(batches):
+        resident, sizes = np.array([r["resident"] for r in group]), np.array([r["size"] for r in group])
+        width, stays = np.array([len(r["sketch"]) for r in group]), np.zeros(len(group), bool)
+        for level in np.unique(width):
+            # Sizes that can link differ so little that one sketch is twice as long at most: its halves fold into one.
+            rows = np.flatnonzero((width == level) | (width == 2 * level))
+            sketch = np.frombuffer(b"".join([group[i]["sketch"].ljust(2 * level, b"\0") for i in rows]), np.uint64).reshape(len(rows), 2, -1)
+            sketch, size, at_home, own = sketch[:, 0] ^ sketch[:, 1], sizes[rows], np.flatnonzero(resident[rows]), width[rows] == level
+            step = max(1, (1 << 22) // (level * len(at_home) + 1))
+            for at in range(0, len(rows), step):
+                part = slice(at, at + step)
+                apart = np.bitwise_count(sketch[part, None] ^ sketch[None, at_home]).sum(axis=2, dtype=np.int64)
+                one, other = size[part, None], size[at_home]
+                near = ((100 + percent) * apart <= (100 - percent) * (one + other)) & (100 * np.minimum(one, other) >= percent * np.maximum(one, other))
+                near &= (np.arange(len(rows))[part, None] != at_home) & (own[part, None] | own[at_home])
+                stays[rows[part]] |= near.any(axis=1)
+                stays[rows[at_home]] |= near.any(axis=0)
+        kept = [r for r, s in zip(group, stays) if s]
+        yield pa.record_batch([pa.array([r[c] for r in kept], k) for c, k in (("region", pa.int64()), ("resident", pa.bool_()), ("id", pa.int64()), ("weight", pa.int64()))],
+                              ["region", "resident", "id", "weight"])
 
 
 def in_tasks(placed: DataFrame, limit: int) -> DataFrame:
@@ -146,14 +180,21 @@ def in_tasks(placed: DataFrame, limit: int) -> DataFrame:
         F.array(F.pmod(F.xxhash64("id"), F.col("_parts")).cast("int"))))).drop("_parts")
 
 
-def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
-    """Rows of each region's part in turn, with the ends of their sets and all their shingles."""
+def region_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Rows of each region's part in turn."""
 
     def rows() -> Iterator[dict]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 yield from batch.slice(at, 256).to_pylist()
 
+    for _, group in groupby(rows(), lambda r: (r["region"], r["part"])):
+        yield [*group]
+
+
+def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
+    """Rows of each region's part in turn, with the ends of their sets and all their shingles."""
+
     def ready(held: list[list[dict]]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
         texts, owners, sets = [r["text"] for group in held for r in group], [], []
         for at in range(0, len(texts), SLICE_TEXTS):
@@ -167,8 +208,8 @@ def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.
             at += len(group)
 
     held, size = [], 0
-    for _, group in groupby(rows(), lambda r: (r["region"], r["part"])):
-        held.append([*group])
+    for group in region_parts(batches):
+        held.append(group)
         size += sum(len(r["text"] or "") for r in held[-1])
         if size > 1_000_000:
             yield from ready(held)
@@ -237,9 +278,9 @@ def settle(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()))], ["region", "pivot", "resident", "id", "weight"])
 
 
-def compared(placed: DataFrame, texts: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function`` to the texts of each part of a region."""
-    whole = placed.join(texts, "id").repartition("region", "part").sortWithinPartitions("region", "part")
+def compared(placed: DataFrame, known: DataFrame, function, schema: str) -> DataFrame:
+    """Apply ``function`` to each part of a region, with what is ``known`` of its documents."""
+    whole = placed.join(known, "id").repartition("region", "part").sortWithinPartitions("region", "part")
     return whole.mapInArrow(function, schema)
 
 
@@ -282,10 +323,14 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, limit: int = REGI
     """
     documents = written(signed(docs, percent), "signed")
     nodes = documents.where("size > 0").groupBy("node").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "key")).alias("one"), F.first("size").alias("size"), F.first("first").alias("first"))
+        F.count(F.lit(1)).alias("rows"), F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "key")).alias("one"), F.first("size").alias("size"), F.first("first").alias("first"), F.first("sketch").alias("sketch"))
     nodes = written(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
     # Smaller sets can only link with equal ones.
     placed = written(shingle_regions(nodes.where(F.col("size") * (100 - percent) >= percent), percent), "placed")
+    sketches = nodes.select("id", "size", "sketch", (F.col("size") + DOCUMENT_WEIGHT).alias("weight"))
+    placed = in_tasks(placed.withColumn("weight", F.lit(DOCUMENT_WEIGHT)), limit).drop("weight")
+    placed = compared(placed, sketches, lambda batches: stay(batches, percent), "region long, resident boolean, id long, weight long")
+    placed = written(placed.distinct(), "near")
     needed = placed.select("id").distinct().join(nodes, "id").select("id", F.col("one.doc_id").alias("_doc"), F.col("one.key").alias("_key"))
     found = docs.select("doc_id", "text").join(needed, (text_key(F.col("text")) == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
     texts = written(found.groupBy("id").agg(F.first("text").alias("text")), "texts")
