@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Entry of the elite list of a reviewer who was never elite.
 NEVER_ELITE = "None"
+# Entry of the friends list of a reviewer without friends.
+NO_FRIENDS = "None"
 
 
 def _col(c) -> Column:

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sway.operators import comparisons, ratings, reviews
+from sway.operators import comparisons, friends, ratings, reviews
 from sway.operators import influence as inf
 from sway.operators.cohorts import NORMAL_COHORT_CAP
 from sway.operators.neighbours import active_elite_reviews
@@ -271,3 +271,10 @@ def influence_from_delivered_ratings(spark: SparkSession, base_dir: str, out_dir
     result = ws.table("influence", inf.cohort_influence(usable, ws.inputs.reviewers(), "elite", "year", ratings=delivered))
     write_influence_json(result, ws.path("influence_lines.txt"))
     return result
+
+
+def friend_rating_agreement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether friends who review a business after a reviewer rate it closer to them than later reviewers in general."""
+    ws = Workspace(spark, base_dir, "friend_rating_agreement", out_dir)
+    usable = ws.table("usable_reviews", reviews.usable_reviews(ws.inputs.reviews()))
+    return ws.table("friend_agreement", friends.friend_rating_agreement(usable, ws.inputs.reviewers()))

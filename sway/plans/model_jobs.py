@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import logging
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sway.functions import buckets
 from sway.models import classifiers as clf
 from sway.models import regressors as reg
+from sway.models.fitting import fit_side_by_side
 from sway.models.metrics import classification_metrics, rmse
 from sway.models.split import assign_parts, train_test_split
-from sway.operators import features
+from sway.operators import features, ratings, reviews
+from sway.operators.influence import score_reviews, user_influence
 from sway.plans.workspace import Workspace
 from sway.session import shared_dir
 from sway.sources import influence_file, libsvm
@@ -242,13 +245,9 @@ def regression_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scored = None
-        for kind in reg.TREE_MODELS:
-            pred = reg.fit_tree(train, indexer, kind).transform(test)
-            part = pred.select(F.lit(kind).alias("model"), "label", "prediction")
-            scored = part if scored is None else scored.unionByName(part)
-        linear = reg.fit_elastic_net(train).transform(test)
-        scored = scored.unionByName(linear.select(F.lit("linear").alias("model"), "label", "prediction"))
+        estimators = {kind: reg.tree_pipeline(indexer, kind) for kind in reg.TREE_MODELS} | {"linear": reg.elastic_net()}
+        models = zip(estimators, fit_side_by_side([*estimators.values()], train))
+        scored = reduce(DataFrame.unionByName, [m.transform(test).select(F.lit(name).alias("model"), "label", "prediction") for name, m in models])
         report = ws.table("report", rmse(scored, keys=["model"]))
     finally:
         train.unpersist()
@@ -302,3 +301,38 @@ def influence_prediction_scoring(spark: SparkSession, base_dir: str, out_dir: st
         "user_id", F.col("prediction").alias("predicted_influence")
     )
     return ws.table("predictions", predicted)
+
+
+def reviewer_influence_estimates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measured yearly influence of every reviewer who has one, and an estimate from the profile for all.
+
+    The estimates come from a random forest over the 19 profile features, trained on the measured reviewers.  Its RMSE
+    on a seeded hold-out of them goes to the report table.  One row per profile: ``user_id, measured_influence``
+    (null if no review is scored), ``scored_reviews, estimated_influence`` (null if a feature is missing).  Writes the
+    estimates table keyed by ``user_id``.
+    """
+    ws = Workspace(spark, base_dir, "reviewer_influence_estimates", out_dir)
+    usable = ws.table("usable_reviews", reviews.usable_reviews(ws.inputs.reviews()))
+    yearly = ws.table("yearly_ratings", ratings.yearly_ratings(usable))
+    measured = user_influence(score_reviews(usable, "year", ratings=yearly)).withColumnRenamed("influence", "measured_influence")
+    columns = features.base19_columns()
+    profiles = ws.inputs.reviewers().select("user_id", *[columns[c].alias(c) for c in features.BASE19]).join(measured, "user_id", "left")
+    profiles = ws.table("profiles", profiles.withColumn("scored_reviews", F.coalesce("scored_reviews", F.lit(0).cast("long"))))
+    complete = profiles.dropna(subset=features.BASE19)
+    vector = libsvm.to_vector(F.array(*[F.col(c) for c in features.BASE19])).alias("features")
+    labelled = complete.where("measured_influence IS NOT NULL").select("user_id", F.col("measured_influence").alias("label"), vector)
+    kept = ["user_id", "measured_influence", "scored_reviews"]
+    if labelled.isEmpty():
+        return ws.table("estimates", profiles.select(*kept, F.lit(None).cast("double").alias("estimated_influence")))
+
+    # Distinct values count over all profiles; a missing one is filled by the feature's smallest, which adds none.
+    least = profiles.agg(*[F.min(c).alias(c) for c in features.BASE19]).first().asDict()
+    indexer = reg.index_categoricals(profiles.fillna(least).select(vector))
+    train, test = train_test_split(labelled, key_cols=["user_id"])
+    if not train.isEmpty():
+        held_out = reg.fit_tree(train, indexer, "random_forest").transform(test)
+        append_report(spark, rmse(held_out).select(F.lit("random_forest").alias("model"), "rmse", "test_rows"), "reviewer_influence_estimates")
+    model = reg.fit_tree(labelled, indexer, "random_forest")
+    estimated = model.transform(complete.select(*kept, vector)).select(*kept, F.col("prediction").alias("estimated_influence"))
+    missing = profiles.where(reduce(Column.__or__, [F.col(c).isNull() for c in features.BASE19]))
+    return ws.table("estimates", estimated.unionByName(missing.select(*kept, F.lit(None).cast("double").alias("estimated_influence"))))

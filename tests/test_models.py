@@ -1,5 +1,6 @@
 """Model jobs: the laws they must satisfy, metrics against Spark's evaluators, planted signals."""
 
+import dataclasses
 import math
 
 import pytest
@@ -211,3 +212,64 @@ def test_study_report_has_every_stage(spark, sf001):
     assert stages == {"ratings", "influence", "features", "regression", "classification"}
     users = {r.name: r.value for r in report if r.stage == "influence" and r.metric == "users"}
     assert set(users) == {"elite", "normal"}
+
+
+@pytest.mark.parametrize("sweep, rows", [("mlp_iteration_sweep", 13), ("mlp_layer_sweep_5class", 11), ("mlp_layer_sweep_8class", 9)])
+def test_sweeps_report_every_configuration(spark, sf001, monkeypatch, sweep, rows):
+    asked, compare = [], clf.compare
+
+    def briefly(spark, train, test, configs):
+        asked.extend(configs)
+        return compare(spark, train, test, [dataclasses.replace(c, max_iter=2) for c in configs])
+
+    monkeypatch.setattr(clf, "compare", briefly)
+    report = getattr(model_jobs, sweep)(spark, sf001).collect()
+    assert [(r.model, r.layers) for r in report] == [(c.model, c.layers_text) for c in asked] and len(report) == rows == len({*asked})
+    for r in report:
+        assert r.weighted_tpr == pytest.approx(r.accuracy) and r.test_error == pytest.approx(1 - r.accuracy)
+
+
+def test_regressors_share_one_holdout_and_reports_share_one_table(spark, sf001):
+    before = spark.sparkContext.getCheckpointDir() is not None
+    report = model_jobs.regression_report(spark, sf001).collect()
+    assert before and {r.model for r in report} == {*reg.TREE_MODELS, "linear"} and len({r.test_rows for r in report}) == 1
+    model_jobs.reviewer_influence_estimates(spark, sf001)
+    written = spark.read.parquet(model_jobs.report_path(spark))
+    mine = {r.metrics["model"]: float(r.metrics["rmse"]) for r in written.where("job = 'regression_report'").orderBy("run_at").collect()}
+    assert mine == {r.model: r.rmse for r in report}
+    assert written.where("job = 'reviewer_influence_estimates'").first().metrics.keys() == {"model", "rmse", "test_rows"}
+
+
+def test_boosting_fits_its_training_rows_better_than_their_mean(valid_lines):
+    data = libsvm.with_vector(valid_lines)
+    model = reg.fit_tree(data, reg.index_categoricals(data), "gradient_boosted_trees")
+    assert rmse(model.transform(data)).first().rmse <= data.agg(F.stddev_pop("label")).first()[0]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_every_reviewer_has_an_estimate_within_the_measured_range(spark, request, folder):
+    from sway.operators.features import BASE19, base19_columns
+    from sway.plans.influence_jobs import elite_yearly_influence, normal_yearly_influence_uncapped
+    from sway.sources.tables import TableFolder
+
+    base = request.getfixturevalue(folder)
+    rows = {r.user_id: r for r in model_jobs.reviewer_influence_estimates(spark, base).collect()}
+    columns = base19_columns()
+    features = {r.user_id: tuple(r)[1:] for r in TableFolder(spark, base).reviewers().select("user_id", *[columns[c].alias(c) for c in BASE19]).collect()}
+    assert rows.keys() == features.keys()
+    measured = {r.user_id: (r.influence, r.scored_reviews) for job in (elite_yearly_influence, normal_yearly_influence_uncapped) for r in job(spark, base).collect()}
+    trained, by_features = [measured[u][0] for u in measured if None not in features[u]], {}
+    for user, r in rows.items():
+        assert (r.measured_influence, r.scored_reviews) == measured.get(user, (None, 0))
+        assert (r.estimated_influence is None) == (None in features[user])
+        if r.estimated_influence is not None:
+            assert min(trained) - 1e-12 <= r.estimated_influence <= max(trained) + 1e-12
+            assert by_features.setdefault(features[user], r.estimated_influence) == r.estimated_influence
+
+
+def test_no_estimates_without_measured_influence(spark, scratch, sf001):
+    for name in ("reviewers", "reviews"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.limit(0) if name == "reviews" else table).write.parquet(f"{scratch}/{name}.parquet")
+    rows = model_jobs.reviewer_influence_estimates(spark, scratch).collect()
+    assert rows and all(r[1:] == (None, 0, None) for r in rows)

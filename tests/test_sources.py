@@ -123,3 +123,10 @@ def test_checkin_entries_that_name_no_hour_or_count_are_skipped(spark):
     parsed = parse_checkins(spark.createDataFrame([(x,) for x in lines], "value string"))
     assert [tuple(r) for r in checkin_hours(parsed).collect()] == [("b1", "Fri", 19, 5)]
     assert parsed.where("business_id IS NULL").count() == 7
+
+
+def test_ratings_lines_with_impossible_periods_are_skipped(spark):
+    # made-up hand-off lines: periods beyond an integer, fractional, and not a number
+    periods = ["2014", "99999999999", "-99999999999", "1e300", "2014.5", "NaN", "soon", ""]
+    lines = spark.createDataFrame([(f'{{"bid":"b{i}","year":"{p}","rating":"2.5"}}',) for i, p in enumerate(periods)], "value string")
+    assert [tuple(r) for r in handoff.parse_ratings_lines(lines).collect()] == [("b0", 2014, 2.5)]
