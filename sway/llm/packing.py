@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sway.llm.bpe import encoder
-from sway.llm.encoding import slices
+from sway.llm.encoding import ENCODED_CHARACTERS, slices
 from sway.llm.storage import written
 
 CAPACITY = 4096
@@ -49,7 +49,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, en
         end, width = end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             ids = iter(batch.column("doc_id"))
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), ENCODED_CHARACTERS):
                 rows = []
                 for code in encoder(vocabulary).encode(part):
                     doc_id, code = next(ids).as_py(), code + end
