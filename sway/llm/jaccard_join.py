@@ -18,7 +18,6 @@ Shingles are 52-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +27,9 @@ from pyspark.sql import functions as F
 
 from sway.llm.components import connected_components
 from sway.llm.encoding import slices
-from sway.llm.near_dedup import node as text_key
+from sway.llm.regions import DOCUMENT_WEIGHT, REGION_WEIGHT, compared, in_blocks, in_tasks, region_parts, shared_weights, star
 from sway.llm.shingles import mixed, place_factors, running
-from sway.llm.storage import written
+from sway.llm.storage import text_key, written
 from sway.operators.skew import salted_join
 
 SHINGLE_WORDS = 3
@@ -41,8 +40,6 @@ HASH_BITS, SLICE_TEXTS = 52, 1 << 12
 BINS = 1 << 18
 # Buckets of the shortest sketches; longer documents have more, at least one for every two shingles.
 SKETCH_BITS = 1 << 9
-# What a region's residents may weigh in a task: their shingles, and as much again as this many for each document.
-REGION_WEIGHT, DOCUMENT_WEIGHT = 1 << 20, 500
 # Pivots that part a region at once, and rounds of parting before a region is dealt out in blocks.
 PIVOTS, ROUNDS = 16, 2
 
@@ -171,27 +168,6 @@ def stay(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordB
                               ["region", "resident", "id", "weight"])
 
 
-def in_tasks(placed: DataFrame, limit: int) -> DataFrame:
-    """``placed`` rows with a ``part`` of their region: visitors are dealt out, and residents are in each part."""
-    loads = placed.where("not resident").groupBy("region").agg(F.ceil(F.sum("weight") / limit).cast("int").alias("_parts"))
-    dealt = placed.join(loads, "region", "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
-    last = F.col("_parts") - 1
-    return dealt.withColumn("part", F.explode(F.when(F.col("resident"), F.sequence(F.lit(0), last)).otherwise(
-        F.array(F.pmod(F.xxhash64("id"), F.col("_parts")).cast("int"))))).drop("_parts")
-
-
-def region_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Rows of each region's part in turn."""
-
-    def rows() -> Iterator[dict]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                yield from batch.slice(at, 256).to_pylist()
-
-    for _, group in groupby(rows(), lambda r: (r["region"], r["part"])):
-        yield [*group]
-
-
 def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
     """Rows of each region's part in turn, with the ends of their sets and all their shingles."""
 
@@ -218,28 +194,9 @@ def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.
         yield from ready(held)
 
 
-def shared_counts(ends: np.ndarray, hashes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """How many shingles each set shares with each ``chosen`` one."""
-    order = np.argsort(hashes, kind="stable")
-    ranked = hashes[order]
-    number = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
-    often = np.flatnonzero(np.bincount(number) > 1)
-    column = np.full(number[-1] + 1 if len(number) else 0, -1)
-    column[often] = np.arange(len(often))
-    row, column = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[order], column[number]
-    total = np.zeros((len(ends) - 1, len(chosen)), np.float32)
-    by_column = np.searchsorted(column[column >= 0], np.arange(0, len(often) + 4096, 4096))
-    row, column = row[column >= 0], column[column >= 0]
-    for a, b in zip(by_column, by_column[1:]):
-        held = np.zeros((len(ends) - 1, min(4096, len(often))), np.float32)
-        held[row[a:b], column[a:b] & 4095] = 1
-        total += held @ held[chosen].T
-    return total
-
-
 def distances(ends: np.ndarray, hashes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that each set shares with each ``chosen`` one, and those that either has."""
-    shared, size = shared_counts(ends, hashes, chosen).astype(np.float64), np.diff(ends)
+    shared, size = shared_weights(ends, hashes, chosen).astype(np.float64), np.diff(ends)
     return shared, size[:, None] + size[chosen] - shared
 
 
@@ -249,14 +206,7 @@ def link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordB
         at_home = np.flatnonzero([r["resident"] for r in group])
         shared, either = distances(ends, hashes, at_home)
         linked = 100 * shared >= percent * either
-        names, before = np.arange(len(group)), None
-        while before is None or (names != before).any():
-            before = names.copy()
-            names[at_home] = np.minimum(names[at_home], np.where(linked, names[:, None], len(group)).min(axis=0, initial=len(group)))
-            names = np.minimum(names, np.where(linked, names[at_home], len(group)).min(axis=1, initial=len(group)))
-        moved = np.flatnonzero(names != np.arange(len(group)))
-        ids = np.array([r["id"] for r in group])
-        yield pa.record_batch([pa.array(ids[moved]), pa.array(ids[names[moved]])], ["a", "b"])
+        yield star([r["id"] for r in group], pa.int64(), at_home, linked)
 
 
 def settle(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -278,12 +228,6 @@ def settle(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()))], ["region", "pivot", "resident", "id", "weight"])
 
 
-def compared(placed: DataFrame, known: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function`` to each part of a region, with what is ``known`` of its documents."""
-    whole = placed.join(known, "id").repartition("region", "part").sortWithinPartitions("region", "part")
-    return whole.mapInArrow(function, schema)
-
-
 def small_regions(placed: DataFrame, texts: DataFrame, percent: int, limit: int) -> DataFrame:
     """Part the regions of ``placed`` whose residents weigh more than ``limit``."""
     placed, done = written(placed, "regions"), None
@@ -299,11 +243,7 @@ def small_regions(placed: DataFrame, texts: DataFrame, percent: int, limit: int)
         done = small if done is None else done.union(small)
         large = placed.join(loads, "region")
         if turn == ROUNDS:
-            blocks = F.ceil(F.col("_load") / limit).cast("int")
-            own = F.pmod(F.xxhash64("id", F.lit(turn)), blocks).cast("int")
-            first = F.when(F.col("resident"), own).otherwise(0)
-            dealt = large.withColumn("_own", own).withColumn("_block", F.explode(F.sequence(first, blocks - 1)))
-            placed = dealt.select(F.xxhash64("region", "_block").alias("region"), (F.col("resident") & (F.col("_block") == F.col("_own"))).alias("resident"), "id", "weight")
+            placed = in_blocks(large, limit)
             break
         # Pivots are drawn by hash, and go to every part of their region.
         drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.greatest(F.lit(1), F.floor(F.col("_residents") / PIVOTS))) == 0

@@ -11,8 +11,8 @@ In each bucket of candidates, all are compared with one: the document that
 shares most buckets with others.  That is the original of a family of edited
 copies rather than one of the copies, which differ more from each other.
 Buckets of any size therefore give no more pairs than they have members.
-Members that turn out to differ from theirs are compared with more and more
-members of their buckets, until they are linked or have met all of them.
+Members that turn out to differ from theirs then meet all others of their
+bucket, in tasks that hold many texts at once.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sway.llm.components import connected_components
 from sway.llm.encoding import slices
 from sway.llm.shingles import shingles, starts_of
-from sway.llm.storage import written
+from sway.llm.regions import DOCUMENT_WEIGHT, REGION_WEIGHT, compared, in_blocks, in_tasks, region_parts, shared_weights, star
+from sway.llm.storage import text_key, written
 from sway.operators.skew import salted_join
 
 SIMILARITY = 0.8
@@ -36,13 +37,6 @@ BANDS, ROWS = 16, 5
 # Shingles are counted in this many bins; those in fewer documents than this share all count as equally rare.
 BINS, RARE = 1 << 18, 0.01
 DRAWS = 1 << 16
-# In each round, members that aren't linked yet meet this many times as many others of their bucket.
-GROWTH = 8
-
-
-def node(text: Column) -> Column:
-    """Key of a text's content."""
-    return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
@@ -119,7 +113,7 @@ def buckets(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                     pa.array(keys.astype(np.int64).ravel())], ["node", "band", "key"])
                 at += len(part)
 
-    signed = docs.select(node(F.col("text")).alias("node"), "text").mapInArrow(sign, "node binary, band int, key long")
+    signed = docs.select(text_key(F.col("text")).alias("node"), "text").mapInArrow(sign, "node binary, band int, key long")
     return signed.groupBy("node", "band").agg(F.min("key").alias("key"))
 
 
@@ -141,7 +135,7 @@ def similarity(left: Sequence[str], right: Sequence[str], weights: np.ndarray) -
 
 def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` and ``text`` of the given nodes, from one document each."""
-    keyed = docs.select(F.struct("doc_id").alias("_id"), node(F.col("text")).alias("node"), "text")
+    keyed = docs.select(F.struct("doc_id").alias("_id"), text_key(F.col("text")).alias("node"), "text")
     chosen = keyed.groupBy("node").agg(F.max("_id").alias("_id")).join(nodes, "node", "left_semi")
     return keyed.join(chosen, ["node", "_id"]).groupBy("node").agg(F.first("text").alias("text"))
 
@@ -161,6 +155,20 @@ def verified(texts: DataFrame, pairs: DataFrame, weights: np.ndarray, least: flo
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
+def compare_regions(batches: Iterator[pa.RecordBatch], weights: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
+    """Links that connect the texts of each region's part that are similar to a resident."""
+    for group in region_parts(batches):
+        owner, hashes, counts = shingles([r["text"] for r in group])
+        # A shingle that occurs twice is two: the first one and the second one.
+        turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        owner, weight = np.repeat(owner, counts), np.repeat(weights[(hashes & np.uint64(BINS - 1)).astype(np.int64)], counts)
+        items, ends = np.repeat(hashes, counts) * np.uint64(1 << 20) + turn.astype(np.uint64), np.searchsorted(owner, np.arange(len(group) + 1))
+        at_home = np.flatnonzero([r["resident"] for r in group])
+        shared, total = shared_weights(ends, items, at_home, weight), np.bincount(owner, weight, len(group))
+        linked = shared >= least * np.maximum(total[:, None] + total[at_home] - shared, 1e-9)
+        yield star([r["id"] for r in group], pa.binary(), at_home, linked)
+
+
 def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``node`` and ``component`` of every text of ``docs`` that is linked to another text."""
     weights = shingle_weights(docs)
@@ -182,28 +190,20 @@ def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         """``members`` with their components so far."""
         return members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    # Buckets of several components.  Of two members that aren't linked, one at least is apart from the bucket's first.
+    # In buckets of several components, those that are apart from the largest-degree member's meet all others.
     split = placed(ranked).groupBy("band", "key").agg(
         F.max_by("component", order).alias("main"), F.min("component").alias("_low"), F.max("component").alias("_high"), F.first("size").alias("size"))
     split = written(split.where("_low != _high").select("band", "key", "main", "size"), "split_buckets")
-    # A member is met in the round in which the growing share of its bucket reaches its hash.
-    share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    turn = F.greatest(F.lit(0), F.coalesce(F.floor(F.log(share * F.col("size")) / F.log(F.lit(float(GROWTH)))), F.lit(-1)) + 1)
     left = salted_join(placed(shared.drop("size")), split, ["band", "key"], "size", "node")
-    left = written(left.select("node", "band", "key", turn.alias("turn"), (F.col("component") != F.col("main")).alias("apart")), "unlinked")
-    for now in range((left.agg(F.max("turn")).first()[0] or 0) + 1):
-        members = placed(left)
-        others = members.where(F.col("turn") == now).select("band", "key", F.col("node").alias("b"), F.col("component").alias("_b"))
-        apart = members.where("apart").select("band", "key", F.col("node").alias("a"), F.col("component").alias("_a"))
-        met = salted_join(apart, others, ["band", "key"], "size", "a", counts=split).where("_a != _b")
-        pairs = written(met.select(*pair).distinct().join(tried, ["a", "b"], "left_anti"), "more_pairs")
-        links = written(verified(texts, pairs, weights, least), "more_links")
-        tried = tried.union(pairs)
-        if not links.isEmpty():
-            # The components found so far stand for their links, so only new links are left to follow.
-            known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            found = written(connected_components(known.union(links)), "components")
-    return found
+    weight = texts.select("node", (F.length("text") / 5 + DOCUMENT_WEIGHT).cast("long").alias("weight"))
+    left = written(left.join(weight, "node").select(
+        F.xxhash64("band", "key").alias("region"), (F.col("component") != F.col("main")).alias("resident"), F.col("node").alias("id"), "weight"), "unlinked")
+    loads = left.where("resident").groupBy("region").agg(F.sum("weight").alias("_load"))
+    regions = in_tasks(in_blocks(left.join(loads, "region"), REGION_WEIGHT), REGION_WEIGHT)
+    known = texts.select(F.col("node").alias("id"), "text")
+    links = written(compared(regions, known, lambda batches: compare_regions(batches, weights, least), "a binary, b binary"), "more_links")
+    # The components found so far stand for their links.
+    return written(connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)), "components")
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -214,7 +214,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     text counts as empty; texts without words are linked to equal ones only.
     """
     found = written(similar_texts(docs, least), "components")
-    rows = docs.select("doc_id", node(F.col("text")).alias("node"))
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("node"))
     texts = rows.groupBy("node").agg(F.max("doc_id").alias("_last"), F.count(F.lit(1)).alias("_rows"))
     texts = texts.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = texts.groupBy("component").agg(F.max("_last").alias("class_id"), F.sum("_rows").alias("class_size"))
@@ -224,10 +224,15 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
 
 
 def drop_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``docs`` without documents that are similar to one with a larger ``doc_id``, directly or through others."""
+    """``docs`` with one document of each class of :func:`near_duplicate_classes`: that with the largest ``doc_id``.
+
+    Where several texts share that id, one of them stays; repeated rows of it stay too.
+    """
     found = written(similar_texts(docs, least), "components")
-    keyed = docs.select("doc_id", node(F.col("text")).alias("node")).join(found, "node")
-    last = keyed.groupBy("component").agg(F.max(F.struct("doc_id", "node")).alias("_last"))
-    gone = found.join(last, "component").where(F.col("node") != F.col("_last.node")).select("node")
-    named = docs.select("*", node(F.col("text")).alias("_node"))
-    return named.join(gone, F.col("_node") == F.col("node"), "left_anti").select(*docs.columns)
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("node")).groupBy("node").agg(F.max("doc_id").alias("id"), F.count(F.lit(1)).alias("_rows"))
+    texts = texts.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    kept = texts.groupBy("component").agg(F.max(F.struct("id", "node")).alias("_kept"), F.sum("_rows").alias("_n")).where("_n > 1")
+    kept = texts.join(kept, "component").select(F.col("node").alias("_node"), "_kept")
+    joined = docs.join(kept, text_key(docs["text"]) == F.col("_node"), "left")
+    stays = F.col("_kept").isNull() | ((F.col("_kept.node") == F.col("_node")) & docs["doc_id"].eqNullSafe(F.col("_kept.id")))
+    return joined.where(stays).select(*[docs[c] for c in docs.columns])
