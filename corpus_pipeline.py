@@ -17,9 +17,14 @@ from sway.session import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and those without letters."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    """Drop documents in which no language can be told: null texts and those without letters.
+
+    Without labelled documents there is no language to tell either, and all texts with letters stay.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.identify(docs, profiles).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
