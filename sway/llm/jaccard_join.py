@@ -39,7 +39,9 @@ HASH_BITS, SLICE_TEXTS = 52, 1 << 12
 # Shingles are counted in this many bins, which order them by how rare they are.
 BINS = 1 << 18
 # Buckets of the shortest sketches; longer documents have more, at least one for every two shingles.
-SKETCH_BITS = 1 << 9
+SKETCH_BITS = 1 << 10
+# Each first shingle carries the sketch folded to the shortest length.  Shingles of more documents than this keep them all.
+SHINGLE_DOCUMENTS = 2000
 # Pivots that part a region at once, and rounds of parting before a region is dealt out in blocks.
 PIVOTS, ROUNDS = 16, 2
 
@@ -94,7 +96,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
 
 
 def signed(docs: DataFrame, percent: int) -> DataFrame:
-    """``doc_id``, ``key`` of the text, ``node`` (key of the set of shingles), ``size`` ``first`` shingles and ``sketch`` of every document.
+    """``doc_id``, ``key`` of the text, ``node`` (key of the set of shingles), ``size`` ``first`` shingles, ``sketch`` and ``brief`` sketch of every document.
 
     Of two linked documents each has at most ``(100 - percent) %`` of its shingles to itself, so that their first ones meet.
     """
@@ -118,23 +120,29 @@ def signed(docs: DataFrame, percent: int) -> DataFrame:
                 odd = np.bincount(at_bit[owner] + (hashes.astype(np.int64) & bits[owner] - 1), minlength=at_bit[-1]) & 1
                 packed = np.packbits(odd.astype(bool)).tobytes()
                 sketch = [packed[a // 8:b // 8] for a, b in zip(at_bit, at_bit[1:])]
-                keys = pa.array([x.tobytes() for x in node], pa.binary()), pa.array(sketch, pa.binary())
-                yield pa.record_batch([*(c.slice(at, len(part)) for c in batch.columns[:2]), keys[0], pa.array(size), first, keys[1]], ["doc_id", "key", "node", "size", "first", "sketch"])
+                brief = [np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, SKETCH_BITS // 8), axis=0).tobytes() for x in sketch]
+                keys = [pa.array(column, pa.binary()) for column in ([x.tobytes() for x in node], sketch, brief)]
+                yield pa.record_batch([*(c.slice(at, len(part)) for c in batch.columns[:2]), keys[0], pa.array(size), first, *keys[1:]], ["doc_id", "key", "node", "size", "first", "sketch", "brief"])
                 at += len(part)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_key(F.col("text")).alias("key"), "text").mapInArrow(sign, f"doc_id {kind}, key binary, node binary, size long, first array<long>, sketch binary")
+    return docs.select("doc_id", text_key(F.col("text")).alias("key"), "text").mapInArrow(sign, f"doc_id {kind}, key binary, node binary, size long, first array<long>, sketch binary, brief binary")
 
 
 def shingle_regions(nodes: DataFrame, percent: int) -> DataFrame:
-    """``region, resident, id``: where each of ``nodes`` (``id, size, first``) lives, and which regions it visits."""
+    """``region, resident, id``: where each of ``nodes`` (``id, size, first, brief``) lives, and which regions it visits."""
     members = nodes.select("id", "size", F.posexplode("first").alias("place", "shingle"))
     # The first shingle that two linked documents share follows others that only one of them has.
     own, other = 100, percent
     shared = members.groupBy("shingle").agg(F.count(F.lit(1)).alias("members"), F.min("place").alias("least"), F.min("size").alias("small"), F.max("size").alias("large"))
     shared = shared.where(f"members > 1 and (members > 2 or 100 * small >= {percent} * large)")
     members = members.join(shared, "shingle").where(f"{own} * place + {other} * least <= {100 - percent} * size")
-    members = written(members.select("id", "size", "shingle", "members"), "members")
+    members = written(members.select("id", "shingle", "members"), "members")
+    # Without this, all who share some passage with a resident would visit: ever more of them as a corpus grows.
+    few = F.col("members") <= SHINGLE_DOCUMENTS
+    met = members.where(few).withColumns({"region": F.col("shingle"), "part": F.lit(0)})
+    met = compared(met, nodes.select("id", "size", "brief"), lambda batches: meet(batches, percent), "id long, shingle long, members long")
+    members = written(met.union(members.where(~few)), "met")
     homes = members.groupBy("id").agg(F.max(F.struct("members", "shingle")).alias("home"))
     members = written(members.join(homes, "id"), "housed")
     present = members.select("shingle", F.col("home").alias("_home")).distinct()
@@ -144,6 +152,37 @@ def shingle_regions(nodes: DataFrame, percent: int) -> DataFrame:
         visits.select("_home.shingle", F.lit(False), "id")).distinct()
 
 
+def meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Those rows, sorted by shingle, whose brief sketch and size allow a link to another document with the shingle."""
+
+    def near(rows: pa.Table) -> pa.Table:
+        shingle, size = (rows[c].to_numpy() for c in ("shingle", "size"))
+        sketch = np.frombuffer(b"".join(rows["brief"].to_pylist()), np.uint64).reshape(len(size), -1)
+        one, step, stays = np.arange(len(size)), 1, np.zeros(len(size), bool)
+        while len(one := one[one + step < len(size)]) and len(one := one[shingle[one] == shingle[one + step]]):
+            other = one + step
+            apart = np.bitwise_count(sketch[one] ^ sketch[other]).sum(axis=1, dtype=np.int64)
+            close = (100 + percent) * apart <= (100 - percent) * (size[one] + size[other])
+            close &= 100 * np.minimum(size[one], size[other]) >= percent * np.maximum(size[one], size[other])
+            stays[one[close]] = stays[other[close]] = True
+            step += 1
+        return rows.select(["id", "shingle", "members"]).filter(pa.array(stays))
+
+    held = None
+    for batch in batches:
+        held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])])
+        shingle = held["shingle"].to_numpy()
+        # The last shingle's documents may go on in the next batch.
+        whole = int(np.flatnonzero(shingle == shingle[-1])[0]) if len(shingle) else 0
+        yield from near(held.slice(0, whole)).to_batches()
+        held = held.slice(whole)
+    if held:
+        yield from near(held).to_batches()
+
+
+STAYED = "region long, resident boolean, id long, weight long"
+
+
 def stay(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Those rows of each region's part whose sketch and size allow a link between a resident and another document."""
     for group in region_parts(batches):
@@ -263,13 +302,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, limit: int = REGI
     """
     documents = written(signed(docs, percent), "signed")
     nodes = documents.where("size > 0").groupBy("node").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "key")).alias("one"), F.first("size").alias("size"), F.first("first").alias("first"), F.first("sketch").alias("sketch"))
+        F.count(F.lit(1)).alias("rows"), F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "key")).alias("one"), F.first("size").alias("size"), F.first("first").alias("first"), F.first("sketch").alias("sketch"), F.first("brief").alias("brief"))
     nodes = written(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
     # Smaller sets can only link with equal ones.
     placed = written(shingle_regions(nodes.where(F.col("size") * (100 - percent) >= percent), percent), "placed")
     sketches = nodes.select("id", "size", "sketch", (F.col("size") + DOCUMENT_WEIGHT).alias("weight"))
     placed = in_tasks(placed.withColumn("weight", F.lit(DOCUMENT_WEIGHT)), limit).drop("weight")
-    placed = compared(placed, sketches, lambda batches: stay(batches, percent), "region long, resident boolean, id long, weight long")
+    placed = compared(placed, sketches, lambda batches: stay(batches, percent), STAYED)
     placed = written(placed.distinct(), "near")
     needed = placed.select("id").distinct().join(nodes, "id").select("id", F.col("one.doc_id").alias("_doc"), F.col("one.key").alias("_key"))
     found = docs.select("doc_id", "text").join(needed, (text_key(F.col("text")) == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
