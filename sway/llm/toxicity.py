@@ -1,9 +1,9 @@
 """Find toxic passages and score documents by them.
 
-Every word has a score: the log-odds of its use in toxic against other
-documents, under a Dirichlet prior that follows the whole corpus.  A toxic
-passage is a maximal-scoring segment of words, and one linear scan finds all of
-them.  How high segments score in harmless text follows an extreme-value
+Every telling word has a score: the log-odds of its use in toxic against other
+documents, under a Dirichlet prior that follows all labelled documents learned
+from; every other word costs a little.  A toxic passage is a maximal-scoring
+segment of words, and one linear scan finds all of them.  How high segments score in harmless text follows an extreme-value
 distribution, which turns a segment's score into its significance; the
 significances of a document's passages add up to its own, which labelled
 documents calibrate to a probability.
@@ -18,23 +18,28 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sway.llm.encoding import slices
 from sway.llm.folds import held_out
-from sway.llm.shingles import SHINGLE_WORDS, running
+from sway.llm.shingles import mixed, running
 from sway.llm.storage import written
 
 WORD = re.compile(r"[^\W\d_]+")
 # Inflected words share their beginning; this many letters of it also count as a word of their own.
 STEMS = (4, 5)
+# Characters of text within which copies are told apart at first.
+COUNTED_CHARACTERS = 4_000_000
 # Labelled documents learned from, at most: they are chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 50_000
-# Words of the model, at most, and the standard errors by which a word's log-odds must exceed 0.
-MODEL_WORDS, LEAST_Z = 100_000, 5.0
+# Telling words have at least these log-odds, and this log-likelihood ratio against equal use in both classes.
+LEAST_ODDS, LEAST_EVIDENCE = 1.5, 30.0
 PRIOR_WORDS = 10_000.0
+# Share of telling words expected in a toxic passage: the higher, the more an ordinary word costs.
+TELLING_SHARE = 0.2
+# Passages are those that fewer than one in twenty harmless texts would hold by chance, in natural-log units.
+LEAST_SIGNIFICANCE = 3.0
 EULER = 0.5772156649
 
 
@@ -98,13 +103,13 @@ def significance(model: Model, score: float, words: int) -> float:
 def passages(text: str | None, model: Model) -> tuple[list[tuple[int, int, float]], float]:
     """Significant toxic passages of a text as ``start, end, significance`` in characters, and their sum.
 
-    A text without any has the significance of its best segment, if it has one, and 0 at most.
+    A text without any has the significance of its best segment, if it has one, else 0.
     """
     text = (text or "").lower()
     words = WORD.findall(text)
     scores = [model.score(w) for w in words]
     rated = [(a, b, significance(model, s, len(words))) for a, b, s in maximal_segments(scores)]
-    toxic = [x for x in rated if x[2] > 0]
+    toxic = [x for x in rated if x[2] >= LEAST_SIGNIFICANCE]
     if not toxic:
         return [], max([x[2] for x in rated], default=0.0)
     places = [m.span() for m in WORD.finditer(text)]
@@ -116,54 +121,84 @@ def digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest())
 
 
+def surroundings(texts: list[str | None]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words, and for every use the word's and the text's number and hashes of the words up to it and from it on.
+
+    A use near an edge of its text, with too few words on that side, is told apart by the text.
+    """
+    found = [WORD.findall((text or "").lower()) for text in texts]
+    names = pa.array([word for words in found for word in words], pa.string()).dictionary_encode()
+    word, owner = names.indices.to_numpy(), np.repeat(np.arange(len(texts)), [len(words) for words in found])
+    hashes = np.array([digest(w) for w in names.dictionary.to_pylist()], np.uint64)[word]
+    own = np.array([digest(text or "") for text in texts], np.uint64)[owner]
+
+    def side(step: int) -> np.ndarray:
+        near, whole = running(owner[::step], hashes[::step])
+        return np.where(whole[::step], near[::step], mixed(near[::step] ^ own)).astype(np.int64)
+
+    return names.dictionary, word, owner, side(-1), side(1)
+
+
+def local_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Uses of each word in different surroundings, in clean and in toxic texts, slice by slice."""
+    for batch in batches:
+        labels = iter(batch.column("toxic").to_pylist())
+        for part in slices(batch.column("text"), COUNTED_CHARACTERS):
+            names, word, owner, before, after = surroundings(part)
+            toxic = np.array([next(labels) for _ in part], np.int64)[owner]
+            sides = []
+            for near in (before, after):
+                first = np.unique(near & ~1 | toxic, return_index=True)[1]
+                sides.append(np.bincount(word[first] * 2 + toxic[first], minlength=2 * len(names)))
+            uses = np.minimum(*sides)
+            yield pa.record_batch([names, pa.array(uses[::2], pa.int64()), pa.array(uses[1::2], pa.int64())], ["word", "clean", "toxic"])
+
+
+def telling(counts: DataFrame, clean: float, toxic: float) -> DataFrame:
+    """Terms of ``counts`` (``term, clean, toxic``) that toxic texts clearly use more, with their log-odds as ``score``.
+
+    ``clean`` and ``toxic`` are the words of each class.  Evidence grows with the uses, however rare a term is.
+    """
+    both = (F.col("clean") + F.col("toxic")) / (clean + toxic)
+    bad, good = F.col("toxic") + PRIOR_WORDS * both, F.col("clean") + PRIOR_WORDS * both
+    odds = F.log(bad / (toxic + PRIOR_WORDS - bad)) - F.log(good / (clean + PRIOR_WORDS - good))
+    part = lambda n, total: F.when(n > 0, n * F.log(n / (total * both))).otherwise(0.0)
+    evidence = 2 * (part(F.col("clean"), clean) + part(F.col("toxic"), toxic))
+    return counts.where("toxic > 0").select("term", odds.alias("score"), evidence.alias("evidence")).where((F.col("score") >= LEAST_ODDS) & (F.col("evidence") >= LEAST_EVIDENCE))
+
+
 def word_scores(sample: DataFrame) -> Model:
     """Log-odds of all terms of ``sample`` (``text, toxic``); those clearly toxic become the model's words.
 
     A passage that many documents copy would make all its words look typical of their class.  So equal surroundings
     count once in each class: a word's uses are the different shingles that begin with it, or those that end with it if
-    these are fewer.  Either way, a copied passage adds one use of each of its words, from its first to its last.
+    these are fewer.  Copies are first told apart within slices of text only, which needs little more than a row for each
+    word; the terms that seem telling then are counted anew over all of the sample.
     """
-
-    # Edges are told apart by text, so that a word that begins or ends many texts keeps its uses.
-    edge = [""] * (SHINGLE_WORDS - 1)
+    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("-"))) for n in STEMS]
+    local = sample.mapInArrow(local_uses, "word string, clean long, toxic long")
+    counts = written(local.select(F.explode(F.array_compact(F.array("word", *stems))).alias("term"), "clean", "toxic").groupBy("term").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "word_counts")
+    clean, toxic = (float(x or 0) + 1 for x in counts.where("term not like '%-'").agg(F.sum("clean"), F.sum("toxic")).first())
+    seeming = {r["term"] for r in telling(counts, clean, toxic).collect()}
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = iter(batch.column("toxic").to_pylist())
             for part in slices(batch.column("text")):
-                texts = [[*edge, *WORD.findall((text or "").lower()), *edge] for text in part]
-                lengths = [len(words) for words in texts]
-                names = pa.array([word for words in texts for word in words], pa.string()).dictionary_encode()
-                known = np.array([digest(word) for word in names.dictionary.to_pylist()], np.uint64)[names.indices.to_numpy()]
-                blank = known == np.uint64(digest(""))
-                hashes = np.where(blank, np.repeat(np.array([digest(text or "") for text in part], np.uint64), lengths), known)
-                toxic = np.repeat([next(labels) for _ in part], lengths)
-                last = len(edge)
-                kept = np.flatnonzero(~blank[:-last] | ~blank[last:])
-                # The lowest bit holds the class, which keeps the rows small.
-                shingle = running(np.zeros(len(hashes), np.int64), hashes)[0][kept].astype(np.int64) & ~1 | toxic[kept]
-                first, final = (names.take(pa.array(at)).dictionary_decode() for at in (kept, kept + last))
-                yield pa.record_batch([pa.array(shingle), pc.binary_join_element_wise(first, final, " ")], ["shingle", "ends"])
-
-    different = sample.mapInArrow(uses, "shingle long, ends string").distinct()
-    one = lambda place, begins: F.struct(F.substring_index("ends", " ", place).alias("word"), F.lit(begins).alias("begins"), F.lit(1 - begins).alias("ends"))
-    used = different.select(F.col("shingle").bitwiseAND(1).alias("toxic"), F.inline(F.array(one(1, 1), one(-1, 0)))).where("word != ''").groupBy("word", "toxic").agg(
-        F.least(F.sum("begins"), F.sum("ends")).alias("n"))
-    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("-"))) for n in STEMS]
-    of_class = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
-    counts = written(used.select(F.explode(F.array_compact(F.array("word", *stems))).alias("term"), "toxic", "n").groupBy("term").agg(
-        of_class(0).alias("clean"), of_class(1).alias("toxic")), "word_counts")
-    whole = F.when(~F.col("term").endswith("-"), 1).otherwise(0)
-    sums = counts.agg(F.sum(whole * F.col("clean")), F.sum(whole * F.col("toxic"))).first()
-    clean, toxic = (float(x or 0) + 1 for x in sums)
-    prior = PRIOR_WORDS * (F.col("clean") + F.col("toxic")) / (clean + toxic)
-    bad, good = F.col("toxic") + prior, F.col("clean") + prior
-    odds = F.log(bad / (toxic + PRIOR_WORDS - bad)) - F.log(good / (clean + PRIOR_WORDS - good))
-    rated = counts.select("term", "clean", "toxic", odds.alias("score"), (odds / F.sqrt(1 / bad + 1 / good)).alias("z"))
-    known = rated.where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "term").limit(MODEL_WORDS).collect()
-    alone = [r for r in known if not r["term"].endswith("-")]
-    rest = (toxic - sum(r["toxic"] for r in alone)) / toxic, (clean - sum(r["clean"] for r in alone)) / clean
-    return Model({r["term"]: r["score"] for r in known}, min(float(np.log(max(rest[0], 1e-9) / max(rest[1], 1e-9))), -0.01))
+                names, word, owner, before, after = surroundings(part)
+                toxic = np.array([next(labels) for _ in part], np.int32)[owner]
+                known = {i: terms(name) & seeming for i, name in enumerate(names.to_pylist())}
+                at = np.flatnonzero(np.array([bool(known[i]) for i in range(len(names))], bool)[word])
+                rows = [(term, i) for i in at.tolist() for term in known[word[i]]]
+                at = np.array([i for _, i in rows], np.int64)
+                yield pa.record_batch([pa.array([t for t, _ in rows], pa.string()), *(pa.array(x[at]) for x in (toxic, before, after))], ["term", "is_toxic", "before", "after"])
+
+    different = sample.mapInArrow(uses, "term string, is_toxic int, before long, after long").groupBy("term", "is_toxic").agg(
+        F.least(F.count_distinct("before"), F.count_distinct("after")).alias("n"))
+    of_class = lambda kind: F.sum(F.when(F.col("is_toxic") == kind, F.col("n")).otherwise(0))
+    exact = different.groupBy("term").agg(of_class(0).alias("clean"), of_class(1).alias("toxic"))
+    return Model({r["term"]: r["score"] for r in telling(exact, clean, toxic).collect()}, float(np.log(1 - TELLING_SHARE)))
 
 
 def calibrate(sample: DataFrame, model: Model) -> Model:
@@ -191,11 +226,17 @@ def calibrate(sample: DataFrame, model: Model) -> Model:
     bins = sample.mapInArrow(sums, "toxic int, x double").groupBy("x").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).collect()
     x = np.array([[1.0, r["x"]] for r in bins]).reshape(-1, 2)
     n, toxic = (np.array([float(r[k]) for r in bins]) for k in ("n", "toxic"))
-    weights = np.array([-1.0, 0.5])
+    start = weights = np.array([-1.0, 0.5])
+
+    def loss(w: np.ndarray) -> float:
+        return float(n @ np.logaddexp(0, x @ w) - toxic @ (x @ w) + (w - start) @ (w - start) / 2)
+
     for _ in range(50):  # Newton's method, with a light pull towards the start so that separable labels converge
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (toxic - n * p) - (weights - [-1.0, 0.5])
-        weights = weights + np.linalg.solve((x.T * (n * p * (1 - p))) @ x + np.eye(2), slope)
+        step = np.linalg.solve((x.T * (n * p * (1 - p))) @ x + np.eye(2), x.T @ (toxic - n * p) - (weights - start))
+        while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights + step
     return replace(model, intercept=float(weights[0]), slope=float(max(weights[1], 1e-3)), cache={})
 
 
