@@ -95,7 +95,9 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
         read_ledger(spark, ledger, version), "blob", "left_anti")
     unseen.select("blob", F.lit(version).alias("rules"), all_spans(F.col("text"), rules).alias("spans")).write.mode("append").parquet(ledger)
     counts = versions.groupBy("blob").agg(F.count(F.lit(1)).alias("rows"))
-    return salted_join(versions, read_ledger(spark, ledger, version), ["blob"], "rows", "doc_id", counts=counts)
+    # Runs at the same time may both have added a content.
+    known = read_ledger(spark, ledger, version).dropDuplicates(["blob"])
+    return salted_join(versions, known, ["blob"], "rows", "doc_id", counts=counts)
 
 
 def joined(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:

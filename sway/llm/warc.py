@@ -17,6 +17,7 @@ import base64
 import datetime
 import gzip
 import hashlib
+import io
 import json
 import re
 import uuid
@@ -136,9 +137,11 @@ class WarcReader(DataSourceReader):
             StringStartsWith: lambda f: lambda x: x.startswith(f.value),
             IsNotNull: lambda f: lambda x: True,
         }
+        # Sizes and digests of decoded payloads are computed, and headers of other origin may differ from them.
+        computed = {"payload_bytes", "payload_digest"} if self.payload else {"payload_bytes"}
         for f in filters:
             column = f.attribute[0]
-            if type(f) in tests and column in HEADERS and column != "payload_bytes":
+            if type(f) in tests and column in HEADERS.keys() - computed:
                 self.wanted.append((HEADERS[column], tests[type(f)](f)))
             else:
                 yield f
@@ -161,7 +164,7 @@ class WarcReader(DataSourceReader):
 
         with system.open_input_file(f"{folder}/{partition.path}") as raw:
             raw.seek(partition.start)
-            file = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
+            file = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw)
             for row in self._records(file, partition.end):
                 rows.append(row)
                 size += len(row["payload"] or b"") + 200
@@ -170,7 +173,7 @@ class WarcReader(DataSourceReader):
                     rows, size = [], 0
         yield batch()
 
-    def _records(self, file: pa.NativeFile | gzip.GzipFile, end: int | None) -> Iterator[dict[str, str | int | bytes | None]]:
+    def _records(self, file: io.BufferedIOBase, end: int | None) -> Iterator[dict[str, str | int | bytes | None]]:
         while (end is None or file.tell() < end) and (head := read_head(file)):
             length = int(head.pop("Content-Length", 0))
             row = {k: head.get(name) for k, name in HEADERS.items()} | {"payload": None}
@@ -187,17 +190,18 @@ class WarcReader(DataSourceReader):
             yield row
 
 
-def read_head(file: pa.NativeFile | gzip.GzipFile) -> dict[str, str]:
-    """Headers of the next record; none at the end of the file."""
-    head, at = b"", file.tell()
-    while (stop := head.find(b"\r\n\r\n")) < 0:
-        more = file.read(1024)
-        if not more:
-            return {}
-        head += more
-    file.seek(at + stop + 4)
-    lines = head[:stop].decode("utf-8", "replace").split("\r\n")
-    return {k: v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+def read_head(file: io.BufferedIOBase) -> dict[str, str]:
+    """Headers of the next record; none at the end of the file.
+
+    It never goes back, as a compressed file would then be read again from its start.
+    """
+    lines = []
+    while line := file.readline():
+        if line.strip():
+            lines.append(line.decode("utf-8", "replace"))
+        elif lines:
+            return {k: v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
+    return {}
 
 
 def decoded(block: bytes, kind: str) -> bytes:

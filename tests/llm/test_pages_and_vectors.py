@@ -1,6 +1,7 @@
 """Archives and top-k search on small rows made up for these tests."""
 
 import gzip
+import io
 import random
 
 import numpy as np
@@ -30,6 +31,30 @@ def test_foreign_compressed_archive(spark, scratch):
     assert [bytes(r.payload) for r in spark.read.format("warc").load(scratch).collect()] == [b"hello"] * 2
 
 
+def test_filters_on_digests_of_foreign_archives(spark, scratch):
+    record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Payload-Digest: sha1:OTHER\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    with open(f"{scratch}/x.warc", "wb") as f:
+        f.write(record * 2)
+    warc.register(spark)
+    archive = spark.read.format("warc").load(scratch)
+    assert archive.where(F.col("payload_digest") == warc.digest(b"hello")).count() == 2
+    headers = spark.read.format("warc").option("payload", "false").load(scratch)
+    assert headers.where("payload_digest = 'sha1:OTHER'").count() == 2
+
+
+def test_compressed_archives_are_read_once():
+    class Forward(io.BytesIO):
+        def seek(self, at, whence=0):
+            assert whence == 1 and at >= 0 or whence == 0 and at >= self.tell()
+            return super().seek(at, whence)
+
+    record = lambda i: warc.record({"WARC-Type": "response" if i % 3 else "revisit", "WARC-Record-ID": i, "Content-Type": "application/http"}, b"text %d" % i * 500)
+    reader = warc.WarcReader("", True)
+    reader.wanted = [("WARC-Type", lambda kind: kind == "response")]
+    packed = Forward(b"".join(gzip.compress(record(i)) for i in range(1000)))
+    assert [int(r["record_id"]) for r in reader._records(gzip.GzipFile(fileobj=packed), None)] == [i for i in range(1000) if i % 3]
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(inner_products, "BLOCK", 50)
     rng = random.Random(6)
