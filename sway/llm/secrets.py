@@ -21,6 +21,8 @@ from sway.operators.skew import salted_join
 SPANS = "array<struct<start: int, kind: int, end: int>>"
 LEDGER = f"blob string, rules string, spans {SPANS}"
 MASK = "[secret]"
+# Matches of a text whose spans are listed together.
+RUN = 256
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,19 @@ def spans_of(text: Column, number: int, rule: Rule) -> Column:
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(value >= rule.least, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(F.filter(found, lambda x: x["match"].isNotNull()), begin, step, lambda s: s["spans"])
+    def listed(matches: Column) -> Column:
+        """Spans of all matches.  Appending copies a list, so matches are taken in runs, each with a short list of its own."""
+
+        def run(states: Column, first: Column) -> Column:
+            begin = F.struct(F.element_at(states, -1)["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+            return F.array_append(states, F.aggregate(F.slice(matches, first, RUN), begin, step))
+
+        begin = F.array(F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(RUN))
+        return F.flatten(F.transform(F.aggregate(firsts, begin, run), lambda s: s["spans"]))
+
+    # As the item of a list, the matches are searched for once and not in every run.
+    spans = F.transform(F.array(F.filter(found, lambda x: x["match"].isNotNull())), listed)[0]
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
 
 
