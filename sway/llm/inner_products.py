@@ -7,9 +7,10 @@ Cauchy and Schwarz the rest is at most the product of the remaining lengths.
 Only pairs whose bound reaches the query's k-th best product so far are
 multiplied in full, in integers.
 
-Every block of queries meets every block of candidates once, in tasks of one
-pair of blocks.  The longest candidates, a single block, give each query its
-first k-th best product.
+The longest candidates, a single block, give each query its first k-th best
+product, and with it the least length that a better candidate can have.  A
+block of queries is then sent only to those blocks of candidates that reach
+this length, and each pair of blocks meets in a task of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BLOCK = 4096
 LEADING_SHARE = 0.8
 # Products of integers up to here are exact in double precision.
 EXACT = 2.0**53
+# Classes of lengths for each factor of two.
+CLASSES = 16
 
 
 def finite(vectors: DataFrame) -> DataFrame:
@@ -111,6 +114,31 @@ def exact_products(queries: np.ndarray, candidates: np.ndarray, pairs: tuple[np.
     return np.array([max(-bound, min(bound, sum(a * b for a, b in zip(whole(queries[i]), whole(candidates[j]))))) for i, j in zip(left, right)], dtype=np.int64)
 
 
+def rounding(length: np.ndarray, longest: float) -> np.ndarray:
+    """What rounding may take from a bound on products of vectors of these lengths."""
+    return 1 + 1e-9 * length * longest
+
+
+def length_class(length: Column) -> Column:
+    """Class of a vector's length; longer ones never have a smaller class.  Lengths of integer vectors are 0 or at least 1."""
+    return F.floor(CLASSES * F.log2(F.greatest(length, F.lit(0.5)))).cast("int")
+
+
+def sent_to(begun: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pairs of blocks of queries and blocks of candidates that may hold one of the best products.
+
+    Blocks of candidates are dealt to groups, as many as there are blocks in their class of lengths.  A copy of a block
+    of queries goes to each group of the classes that its ``shortest`` needed length allows.
+    """
+    dealt = stored.withColumn("_class", length_class(F.col("longest")))
+    # One row for each class, at most 16 for each power of two that a double can hold.
+    classes = dealt.groupBy("_class").agg(F.count(F.lit(1)).alias("_groups"))
+    dealt = dealt.join(F.broadcast(classes), "_class").withColumn("_group", F.pmod(F.xxhash64("ids"), F.col("_groups"))).drop("_groups")
+    reached = begun.join(F.broadcast(classes), F.col("_class") >= length_class(F.col("shortest")))
+    copies = reached.withColumn("_group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_groups") - 1))).drop("_groups")
+    return copies.join(dealt, ["_class", "_group"]).where(F.col("longest") >= F.col("shortest")).drop("_class", "_group", "shortest")
+
+
 class Search:
     """Prunes and multiplies one block of queries against one of candidates."""
 
@@ -124,7 +152,7 @@ class Search:
         rest_q, rest_c = (np.linalg.norm(x[:, self.leading:], axis=1) for x in (rotated_q, rotated_c))
         longest = np.linalg.norm(c, axis=1).max(initial=0)
         length = np.linalg.norm(q, axis=1)
-        slack = 1 + 1e-9 * length * longest  # rounding of the bounds
+        slack = rounding(length, longest)
         open_ = np.flatnonzero(length * longest + slack >= least)
         found = []
         for at in range(0, len(open_), 256):
@@ -156,6 +184,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     top_ids, top = np.zeros(0, np.int64), np.zeros((0, size))
     for row in stored.orderBy(F.desc("longest"), "ids").limit(1).collect():
         top_ids, top = unpack(row["ids"], row["vectors"], row["width"], size)
+    longest = float(np.linalg.norm(top, axis=1).max(initial=0))
     spread = np.cumsum(((top @ axes) ** 2).sum(axis=0))
     search = Search(axes, int(np.searchsorted(spread, LEADING_SHARE * spread.max(initial=0))) + 1, k)
 
@@ -169,7 +198,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
                 full = np.bincount(query, minlength=len(ids)) >= k
                 last = np.searchsorted(query, np.arange(len(ids)), side="right") - 1
                 least[full] = score[last[full]]
-                yield pa.record_batch([[row["ids"]], [row["vectors"]], [row["width"]], [least.tobytes()]], ["q_ids", "q_vectors", "q_width", "least"])
+                length = np.linalg.norm(table, axis=1)
+                # A query of length 0 needs no length at all: its products are all 0.
+                needed = (least - rounding(length, longest)) / np.maximum(length, 1)
+                yield pa.record_batch([[row["ids"]], [row["vectors"]], [row["width"]], [least.tobytes()], [max(float(needed.min()), 0.0)]],
+                                      ["q_ids", "q_vectors", "q_width", "least", "shortest"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,11 +213,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
                 query, candidate, score = search.best(q_ids, q, c_ids, c, np.frombuffer(row["least"]))
                 yield pa.record_batch([pa.array(q_ids[query]), pa.array(candidate), pa.array(score)], ["query_id", "vec_id", "score"])
 
-    # Candidates are dealt to groups, and a copy of every block of queries goes to each group.
-    groups = max(stored.count(), 1)
-    dealt = stored.withColumn("_group", F.pmod(F.xxhash64("ids"), F.lit(groups)))
-    begun = blocks(asked, [F.col("vec_id")]).mapInArrow(begin, "q_ids binary, q_vectors binary, q_width long, least binary")
-    copies = written(begun, "queries").withColumn("_group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-    met = copies.join(dealt, "_group").drop("_group").mapInArrow(meet, "query_id long, vec_id long, score long")
+    begun = written(blocks(asked, [F.col("vec_id")]).mapInArrow(begin, "q_ids binary, q_vectors binary, q_width long, least binary, shortest double"), "queries")
+    met = sent_to(begun, stored).mapInArrow(meet, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return met.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

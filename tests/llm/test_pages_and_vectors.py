@@ -69,3 +69,23 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, found)) == want
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert inner_products.top_products(none, F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_blocks_of_short_vectors_are_not_sent(spark, monkeypatch):
+    monkeypatch.setattr(inner_products, "BLOCK", 10)
+    pairs = []
+    sent_to = inner_products.sent_to
+
+    def counted(begun, stored):
+        sent = sent_to(begun, stored)
+        pairs.append((begun.count() * stored.count(), sent.count(), sent.agg(F.min("longest")).first()[0]))
+        return sent
+
+    monkeypatch.setattr(inner_products, "sent_to", counted)
+    rng = random.Random(8)
+    # A tenth of the vectors are long, and all point much the same way, so the others reach no query's best products.
+    rows = [(i, [rng.uniform(0.8, 1) * (50 if i % 10 == 0 else 0.5) for _ in range(4)]) for i in range(600)]
+    found = inner_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, 3).collect()
+    assert len(found) == 90 and all(r.vec_id % 10 == 0 for r in found)
+    (possible, sent, shortest), = pairs
+    assert sent < possible / 4 and shortest > 64
