@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sway import schemas
 from sway.operators import influence, ratings, reviews
-from sway.streaming import current
+from sway.streaming import changes, current
 from sway.streaming import influence as incremental
 from sway.streaming import ratings as stream_ratings
 from study_rows import reviewers_df, reviews_df
@@ -77,6 +77,19 @@ def test_streaming_monthly_ratings_equal_batch(spark, scratch):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_changes_are_repeatable_and_need_no_python_workers(spark, scratch):
+    versions = changes.ReviewVersions(spark, os.path.join(scratch, "versions"), 4)
+    first, second, _ = deliveries(spark)
+    assert {r.sign for r in versions.changes(first, 0).collect()} == {1}
+    after = versions.changes(second, 1)
+    rows = sorted(after.collect())
+    assert [(r.stars, r.sign) for r in rows if r.review_id == "r04"] == [(-1, -1), (5, 1)]
+    # A replayed micro-batch makes the same changes again, and a repeated delivery none.
+    assert sorted(versions.changes(second, 1).collect()) == rows
+    assert versions.changes(second, 2).isEmpty()
+    assert "Python" not in after._jdf.queryExecution().toString() and "Pandas" not in after._jdf.queryExecution().toString()
+
+
 def test_upsert_keeps_newest_version(spark, scratch):
     table, ck = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
     run(spark, scratch, lambda src: current.start_upsert_stream(spark, src, table, ck), deliveries(spark))
