@@ -273,3 +273,24 @@ def test_no_estimates_without_measured_influence(spark, scratch, sf001):
         (table.limit(0) if name == "reviews" else table).write.parquet(f"{scratch}/{name}.parquet")
     rows = model_jobs.reviewer_influence_estimates(spark, scratch).collect()
     assert rows and all(r[1:] == (None, 0, None) for r in rows)
+
+
+def test_no_step_on_one_pair_parses_its_whole_line_again(spark):
+    lines = spark.createDataFrame([("0.5 1:1 2:2",)], "value string")
+    plan = libsvm.load_training_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    bodies = plan.split("lambdafunction(")[1:]
+    assert bodies
+    for body in bodies:
+        depth = 1
+        for end, c in enumerate(body):
+            depth += (c == "(") - (c == ")")
+            if depth == 0:
+                break
+        assert "regexp_replace(" not in body[:end]
+
+
+def test_training_lines_with_unordered_or_repeated_indices_are_refused(spark):
+    lines = spark.createDataFrame([("0.5 1:1 2:2",), ("0.5",), ("0.5 2:1 1:2",), ("0.5 1:1 1:2",), ("0.5 1:1 20:2",), ("0.5 99999999999:1",)], "value string")
+    reasons = {r["value"]: r["reason"] for r in libsvm.parse_training_lines(lines).collect()}
+    assert [reasons[v] for v in ("0.5 1:1 2:2", "0.5")] == [None, None]
+    assert {r for v, r in reasons.items() if v not in ("0.5 1:1 2:2", "0.5")} == {"bad_index"}
