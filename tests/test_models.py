@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sway.models import classifiers as clf
 from sway.models import regressors as reg
+from sway.models.fitting import one_task_per_core
 from sway.models.metrics import classification_metrics, confusion_matrix, rmse
 from sway.models.split import assign_parts, train_test_split
 from sway.plans import model_jobs
@@ -275,6 +276,22 @@ def test_no_estimates_without_measured_influence(spark, scratch, sf001):
     assert rows and all(r[1:] == (None, 0, None) for r in rows)
 
 
+def test_comparisons_fit_and_score_with_one_task_per_core(spark, monkeypatch):
+    rows = spark.createDataFrame([(float(i % 5), [float(i + j) for j in range(19)]) for i in range(200)], "label double, features array<double>")
+    rows = libsvm.with_vector(rows.repartition(64))
+    cores, seen = spark.sparkContext.defaultParallelism, []
+
+    def fit(estimators, train, parallelism):
+        seen.append((train.rdd.getNumPartitions(), parallelism))
+        return [e.fit(train) for e in estimators]
+
+    monkeypatch.setattr(clf, "fit_side_by_side", fit)
+    report = clf.compare(spark, rows, rows, [clf.Config("mlp", (19, 4, 5), 2)])
+    assert report.count() == 1
+    assert seen == [(cores, 4)]
+    assert one_task_per_core(rows).count() == 200
+
+
 def test_no_step_on_one_pair_parses_its_whole_line_again(spark):
     lines = spark.createDataFrame([("0.5 1:1 2:2",)], "value string")
     plan = libsvm.load_training_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
