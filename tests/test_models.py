@@ -288,7 +288,7 @@ def test_comparisons_fit_and_score_with_one_task_per_core(spark, monkeypatch):
     monkeypatch.setattr(clf, "fit_side_by_side", fit)
     report = clf.compare(spark, rows, rows, [clf.Config("mlp", (19, 4, 5), 2)])
     assert report.count() == 1
-    assert seen == [(cores, 4)]
+    assert seen == [(cores, 8)]
     assert one_task_per_core(rows).count() == 200
 
 
