@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sway.operators import cohorts, influence, neighbours, ratings, reviews
+from sway.operators import cohorts, comparisons, influence, neighbours, ratings, reviews
 from study_rows import reviewers_df, reviews_df
 
 
@@ -149,3 +149,26 @@ def test_delivered_ratings_need_no_row_for_a_reviews_own_year(spark):
                                       "business_id string, year int, rating double")
     scored = {r.review_id: (r.before, r.after) for r in influence.score_reviews(usable, "year", ratings=delivered).collect()}
     assert scored == {r: (2.5, 4.5) for r in ("r03", "r04", "r05")}
+
+
+def test_rating_path_spreads_the_months_after_the_join(usable, users):
+    path = comparisons.rating_path(usable, ratings.monthly_ratings(usable), users)
+    plan = path._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = {i: len(line) - len(line.lstrip(" :+-")) for i, line in enumerate(plan)}
+    joins = [i for i, line in enumerate(plan) if "Join " in line and "month_index" in line]
+    spread = [i for i, line in enumerate(plan) if "Generate " in line and "explode(sequence" not in line]
+    assert joins and spread
+    assert all(depth[g] < min(depth[j] for j in joins) for g in spread)
+
+    rows = [(r.user_id, r.business_id, r.date.year * 12 + r.date.month, r.stars) for r in usable.collect()]
+    months = {}
+    for _, business, month, stars in rows:
+        months.setdefault((business, month), []).append(stars)
+    gaps = {}
+    for user, business, month, stars in rows:
+        for offset in [i for i in range(-12, 13) if i]:
+            if near := months.get((business, month + offset)):
+                cohort = "elite" if user.startswith("e") else "normal"
+                gaps.setdefault((cohort, offset), []).append(abs(sum(near) / len(near) - stars))
+    got = {(r.cohort, r.month_offset): (r.compared_reviews, r.mean_gap) for r in path.collect()}
+    assert got == {k: (len(v), pytest.approx(sum(v) / len(v))) for k, v in gaps.items()}
