@@ -123,3 +123,28 @@ def test_upsert_batch_is_order_free(spark):
                                     parts[0])
     assert sorted(forward.collect()) == sorted(backward.collect())
     assert datetime.datetime(2018, 1, 1) < forward.where("review_id = 'r04'").first().ingested_at
+
+
+def test_a_micro_batch_of_the_influence_runs_few_tasks(spark, scratch):
+    step = incremental.IncrementalInfluence(spark, reviewers_df(spark), scratch, 4)
+    sc, partitions = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    sc.setJobGroup("one-micro-batch", "small deliveries")
+    try:
+        step.apply(deliveries(spark)[0], 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("one-micro-batch")]
+    stages = [tracker.getStageInfo(s) for s in {s for job in jobs for s in job.stageIds}]
+    assert 0 < sum(s.numCompletedTasks for s in stages if s) < 600
+
+
+def test_a_replayed_micro_batch_leaves_the_influence_as_it_is(spark, scratch):
+    step = incremental.IncrementalInfluence(spark, reviewers_df(spark), scratch, 4)
+    parts = deliveries(spark)
+    for batch_id in (0, 1, 1, 2, 2):
+        step.apply(parts[batch_id], batch_id)
+    batch = influence.cohort_influence(reviews.usable_reviews(everything(spark)), reviewers_df(spark), "elite", "year")
+    assert sorted(incremental.current_influence(spark, scratch).collect()) == sorted(batch.collect())
