@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sway.models import classifiers as clf
 from sway.models import regressors as reg
-from sway.models.fitting import one_task_per_core
+from sway.models.fitting import fit_side_by_side, one_task_per_core
 from sway.models.metrics import classification_metrics, confusion_matrix, rmse
 from sway.models.split import assign_parts, train_test_split
 from sway.plans import model_jobs
@@ -292,6 +292,22 @@ def test_comparisons_fit_and_score_with_one_task_per_core(spark, monkeypatch):
     assert one_task_per_core(rows).count() == 200
 
 
+def test_small_models_are_fitted_with_few_tasks(spark):
+    rows = spark.createDataFrame([(float(i % 5), [float(i + j) for j in range(19)]) for i in range(200)], "label double, features array<double>")
+    train = libsvm.with_vector(rows.repartition(8)).persist()
+    seen = []
+
+    def noting(estimator):
+        fit = type(estimator).fit
+        estimator.fit = lambda given: seen.append(given.rdd.getNumPartitions()) or fit(estimator, given)
+        return estimator
+
+    wide = clf.mlp([19, 20_000, 5], 1)
+    models = fit_side_by_side([noting(clf.mlp([19, 4, 5], 2)), noting(wide), noting(clf.one_vs_rest(2))], train, 1)
+    train.unpersist()
+    assert len(models) == 3 and seen == [1, 3, 1]
+
+
 def test_no_step_on_one_pair_parses_its_whole_line_again(spark):
     lines = spark.createDataFrame([("0.5 1:1 2:2",)], "value string")
     plan = libsvm.load_training_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
