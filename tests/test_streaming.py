@@ -148,3 +148,16 @@ def test_a_replayed_micro_batch_leaves_the_influence_as_it_is(spark, scratch):
         step.apply(parts[batch_id], batch_id)
     batch = influence.cohort_influence(reviews.usable_reviews(everything(spark)), reviewers_df(spark), "elite", "year")
     assert sorted(incremental.current_influence(spark, scratch).collect()) == sorted(batch.collect())
+
+
+def test_the_ratings_stream_leaves_review_texts_unread(spark, scratch, monkeypatch):
+    seen, whole = [], changes.ReviewVersions.changes
+
+    def noted(self, batch, batch_id):
+        seen.append(batch.columns)
+        return whole(self, batch, batch_id)
+
+    monkeypatch.setattr(changes.ReviewVersions, "changes", noted)
+    run(spark, scratch, lambda src: stream_ratings.start_ratings_stream(spark, src, os.path.join(scratch, "table"), os.path.join(scratch, "ck"), "month"),
+        deliveries(spark))
+    assert seen and all("text" not in columns for columns in seen)
