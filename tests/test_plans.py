@@ -37,3 +37,16 @@ def test_neighbour_plan_has_no_business_wide_review_window(tables):
         assert banned not in plan
     # the per-day rows are cut to k per map task before the shuffle
     assert "WindowGroupLimit" in plan or "Partial" in plan
+
+
+def test_reviews_asked_about_per_friend_are_not_sorted(spark):
+    from study_rows import reviewers_df, reviews_df
+    from sway.operators import friends, reviews
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        agreement = friends.friend_rating_agreement(reviews.usable_reviews(reviews_df(spark)), reviewers_df(spark))
+        assert "ShuffledHashJoin" in agreement._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
