@@ -50,3 +50,20 @@ def test_reviews_asked_about_per_friend_are_not_sorted(spark):
         assert "ShuffledHashJoin" in agreement._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_dates_are_read_once_per_review(tables):
+    plan = reviews.usable_reviews(tables[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
+    assert plan.index("RLIKE") > plan.index("Window")  # below the window, so that texts of dates aren't sorted
+
+
+def test_scored_reviews_are_not_sorted_by_period(spark):
+    from study_rows import reviews_df
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "ShuffledHashJoin" in plan_text(influence.score_reviews(reviews.usable_reviews(reviews_df(spark)), "month"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -87,7 +87,7 @@ def test_ratio_bins(spark, x, n, b10, b21):
     "text,ok",
     [("2015-07-04", True), ("2016-02-29", True), ("2015/07/04", False), ("04-07-2015", False),
      ("20150704", False), ("2014-6-3", False), ("2016-13-01", False), ("2015-02-30", False),
-     (" 2015-07-04", False), ("", False), (None, False)],
+     (" 2015-07-04", False), ("2015-07-04\n", False), ("2015-07-4T", False), ("", False), (None, False)],
 )
 def test_strict_date(spark, text, ok):
     row = _one(spark, [strict_date("d").alias("d")], "d string", (text,))
